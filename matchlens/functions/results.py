@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 WIN, DRAW, LOSS = "win", "draw", "loss"
 
@@ -50,6 +51,6 @@ def format_pct(pct: Column | str) -> Column:
     return _format_pct_exact(_c(pct))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _format_pct_exact(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else f"{v:.1f}%")
