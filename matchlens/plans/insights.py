@@ -128,3 +128,30 @@ def crest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crests.crest_coverage(inputs.crest_files(spark, data_dir), _teams(spark, data_dir))
+
+
+# Models ---------------------------------------------------------------------------------------
+
+
+def outcome_probability_model(spark: SparkSession, data_dir: str, test_season: int | None = None) -> DataFrame:
+    """Outcome probabilities for the latest season that has an earlier season to learn from.
+
+    By default the predicted season is the second most recent one (the most
+    recent may still be under way).
+    """
+    from pyspark.sql import functions as F
+
+    from matchlens.operators import models
+    from matchlens.operators.matches import team_matches
+
+    m = inputs.matches(spark, data_dir)
+    if test_season is None:
+        seasons = [r["season"] for r in m.select("season").distinct().orderBy(F.desc("season")).take(2)]
+        test_season = seasons[-1]
+    return models.outcome_probabilities(m, team_matches(m), test_season)
+
+
+def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matchlens.operators import models
+
+    return models.attendance_forecast(inputs.matches(spark, data_dir))
