@@ -9,7 +9,7 @@ each match into one row per side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import match_result
@@ -57,14 +57,19 @@ TEAM_MATCH_FIELDS = [
 def current_matches(deliveries: DataFrame) -> DataFrame:
     """One row per ``match_id``: the delivery with the latest ``updated_at``.
 
-    Written as a grouped ``max_by`` so that Spark combines repeated deliveries
-    map-side before the shuffle on ``match_id``; a match delivered very many
-    times never lands whole in one task.  Rows equal in (match_id, updated_at)
-    are copies, so the pick is deterministic.
+    Written as ``row_number() = 1`` over ``match_id`` by ``updated_at``
+    descending.  Spark plans it with a partial window group limit before the
+    shuffle, so each map task forwards at most one row per match (a match
+    delivered very many times never lands whole in one task), and columns a
+    later step does not use are pruned from the scan.  Rows equal in
+    (match_id, updated_at) are copies, so the pick is deterministic.
     """
-    others = [c for c in deliveries.columns if c not in ("match_id",)]
-    latest = F.max_by(F.struct(*others), F.col("updated_at")).alias("v")
-    return deliveries.groupBy("match_id").agg(latest).select("match_id", *[F.col(f"v.{c}").alias(c) for c in others])
+    latest = Window.partitionBy("match_id").orderBy(F.col("updated_at").desc())
+    return (
+        deliveries.withColumn("_version_rank", F.row_number().over(latest))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
+    )
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
