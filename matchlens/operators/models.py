@@ -162,7 +162,7 @@ def forecast_error(predictions: DataFrame) -> DataFrame:
     """Mean absolute error of the log forecast and of a constant (mean) baseline."""
     log_actual = F.log1p("attendance")
     log_pred = F.log1p("predicted_attendance")
-    mean_log = predictions.agg(F.avg(log_actual)).scalar()
+    mean_log = F.lit(predictions.agg(F.avg(log_actual)).first()[0])
     return predictions.agg(
         F.count("*").alias("matches"),
         F.avg(F.abs(log_actual - log_pred)).alias("mae_log"),
