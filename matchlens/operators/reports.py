@@ -27,7 +27,9 @@ def write_report(df: DataFrame, path: str, zero_as_empty: bool = False) -> None:
                 for f in df.schema.fields
             ]
         )
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 REPORTS = ("team_season_splits", "team_coach_splits", "coach_totals")

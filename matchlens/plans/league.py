@@ -228,3 +228,19 @@ def write_result_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three result reports under a fresh folder of the shared work area."""
     folder = new_work_path(spark, "result-reports")
     return reports.write_result_reports(inputs.team_rows(spark, data_dir), folder)
+
+
+# CSV files -----------------------------------------------------------------------------
+
+
+def match_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current matches as a CSV file under the dashboard's column names and read them back.
+
+    Exercises the CSV reader end to end: columns bound by name, integers
+    cast from text, optional columns restored.
+    """
+    from matchlens.sources.match_csv import conform_matches, read_matches_csv, write_matches_csv
+
+    path = new_work_path(spark, "match-csv")
+    write_matches_csv(current_matches(inputs.deliveries(spark, data_dir)), path, portuguese_names=True)
+    return conform_matches(read_matches_csv(spark, path))

@@ -85,3 +85,19 @@ def read_crest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV feed files, one row per physical line."""
     return _conform(spark.read.parquet(table_path(data_dir, "match_feed_lines")), FEED_LINE_COLUMNS)
+
+
+def read_crest_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Crest PNG files of a folder (recursively) with the same columns as ``crest_files``.
+
+    Spark's binary file source lists and reads the files in parallel.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.png")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return files.select(
+        "path", F.col("modificationTime").alias("modified_at"), F.col("length").cast("bigint"), "content"
+    )
