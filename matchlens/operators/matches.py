@@ -85,18 +85,20 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
 def clean_name(frame: DataFrame, column: str, lookup: DataFrame, out: str | None = None) -> DataFrame:
     """Strip ``column`` of outer white space and replace a whole-value alias match.
 
-    Matching is exact (case- and accent-sensitive) and applied once.
+    Matching is exact (case- and accent-sensitive) and applied once.  The
+    lookup is joined through a subquery alias, so cleaning several columns
+    against the same lookup builds one broadcast that Spark reuses.
     """
     out = out or column
     key = f"__{column}_key"
+    name = f"__lookup_{column}"
     stripped = frame.withColumn(key, strip_outer_whitespace(column))
-    lk = lookup.select(F.col("alias").alias(key), F.col("canonical").alias(f"__{column}_canon"))
-    joined = stripped.join(lk, on=key, how="left")
-    cols = [c for c in frame.columns if c != out]
-    cleaned = F.coalesce(F.col(f"__{column}_canon"), F.col(key)).alias(out)
+    lk = lookup.alias(name)
+    joined = stripped.join(lk, F.col(key) == F.col(f"{name}.alias"), "left")
+    cleaned = F.coalesce(F.col(f"{name}.canonical"), F.col(key)).alias(out)
     if out in frame.columns:
         return joined.select(*[cleaned if c == out else F.col(c) for c in frame.columns])
-    return joined.select(*[F.col(c) for c in cols], cleaned)
+    return joined.select(*[F.col(c) for c in frame.columns], cleaned)
 
 
 def clean_team_names(matches: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -115,11 +117,13 @@ def write_curated_matches(deliveries: DataFrame, aliases: DataFrame, path: str)
     """Write the curated match table partitioned by season and return it read back.
 
     Partitioning by season lets later season filters prune whole folders.
-    Rows are clustered by season before the write so each task writes few files.
+    Rows are range-partitioned by (season, match_id) before the write: every
+    task writes files for one or two seasons, and a large season is spread
+    over many tasks instead of one.
     """
     curated = curated_matches(deliveries, aliases)
     (
-        curated.repartition("season")
+        curated.repartitionByRange("season", "match_id")
         .write.mode("overwrite")
         .partitionBy("season")
         .parquet(path)
@@ -128,10 +132,11 @@ def write_curated_matches(deliveries: DataFrame, aliases: DataFrame, path: str)
     return spark.read.parquet(path).select(*MATCH_FIELDS)
 
 
-def team_matches(matches: DataFrame, side: str = "both") -> DataFrame:
+def team_matches(matches: DataFrame, side: str = "both", with_position: bool = False) -> DataFrame:
     """One row per team per match, from that team's point of view.
 
     ``side`` is 'home', 'away' or 'both' (a home and an away row per match).
+    ``with_position`` adds the side's reported league ``position``.
     The 'both' view is built in one pass over the matches by exploding the two
     side labels and choosing each column with ``when``, which keeps column
     pruning intact for the Parquet scan below.
@@ -167,6 +172,7 @@ def team_matches(matches: DataFrame, side: str = "both") -> DataFrame:
         pick("home_goals", "away_goals").alias("goals_for"),
         pick("away_goals", "home_goals").alias("goals_against"),
         pick("home_coach", "away_coach").alias("coach"),
+        *([pick("home_position", "away_position").alias("position")] if with_position else []),
     )
     return out.withColumn("result", match_result("goals_for", "goals_against"))
 

@@ -127,38 +127,29 @@ def team_streaks(tm: DataFrame) -> DataFrame:
     """Longest winning, unbeaten and losing runs of each team in each season.
 
     Played matches (with a score and a date) in date order, then match id.
-    Each run length is found with the gaps-and-islands pattern inside the
-    (team, season) window.
+    One window pass over each (team, season): a row's current run length is
+    its index minus the index of the latest row that broke the run; the
+    longest run is the greatest such length.
     """
     rows = _season_rows(tm)
-    w = Window.partitionBy("team", "season").orderBy("match_date", "match_id")
-    idx = F.row_number().over(w)
-    rows = rows.withColumn("_i", idx)
+    order = Window.partitionBy("team", "season").orderBy("match_date", "match_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flags = {
         "win": F.col("result") == "win",
         "unbeaten": F.col("result") != "loss",
         "loss": F.col("result") == "loss",
     }
-    out = rows
-    for name, cond in flags.items():
-        # Rows inside one run share i - (number of qualifying rows so far).
-        qualifying = F.sum(F.when(cond, 1).otherwise(0)).over(w)
-        out = out.withColumn(f"_{name}_key", F.when(cond, F.col("_i") - qualifying))
-    runs = None
-    for name in flags:
-        lengths = (
-            out.where(F.col(f"_{name}_key").isNotNull())
-            .groupBy("team", "season", f"_{name}_key")
-            .agg(F.count("*").alias("n"))
-            .groupBy("team", "season")
-            .agg(F.max("n").cast("int").alias(f"longest_{name}_run"))
-        )
-        runs = lengths if runs is None else runs.join(lengths, ["team", "season"], "full")
-    teams = rows.select("team", "season").distinct()
-    return teams.join(runs, ["team", "season"], "left").select(
+    indexed = rows.withColumn("_i", F.row_number().over(order))
+    runs = indexed.select(
         "team",
         "season",
-        *[F.coalesce(F.col(f"longest_{n}_run"), F.lit(0)).alias(f"longest_{n}_run") for n in flags],
+        *[
+            (F.col("_i") - F.coalesce(F.max(F.when(~cond, F.col("_i"))).over(upto), F.lit(0))).alias(f"_{name}")
+            for name, cond in flags.items()
+        ],
+    )
+    return runs.groupBy("team", "season").agg(
+        *[F.max(f"_{name}").cast("int").alias(f"longest_{name}_run") for name in flags]
     )
 
 

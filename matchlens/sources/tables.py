@@ -1,6 +1,6 @@
 """Readers for the league tables stored as Parquet.
 
-Each reader selects the documented columns by name with their documented
+Each reader reads the documented columns by name with their documented
 types, so a reordered or wider file still binds correctly, and column pruning
 and filters reach the Parquet scan.
 """
@@ -59,32 +59,41 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _conform(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
+def _schema(columns) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns)
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, columns) -> DataFrame:
+    """Read a table with its documented schema.
+
+    Parquet binds columns by name, so extra columns are ignored and an
+    absent optional column reads as nulls; no schema inference pass is made.
+    """
+    return spark.read.schema(_schema(columns)).parquet(table_path(data_dir, name))
 
 
 def read_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered match record, including repeats and corrections."""
-    return _conform(spark.read.parquet(table_path(data_dir, "match_results")), MATCH_COLUMNS)
+    return _read(spark, data_dir, "match_results", MATCH_COLUMNS)
 
 
 def read_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept alias list, as stored (it may hold repeated rows)."""
-    return _conform(spark.read.parquet(table_path(data_dir, "team_aliases")), ALIAS_COLUMNS)
+    return _read(spark, data_dir, "team_aliases", ALIAS_COLUMNS)
 
 
 def read_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _conform(spark.read.parquet(table_path(data_dir, "competitions")), COMPETITION_COLUMNS)
+    return _read(spark, data_dir, "competitions", COMPETITION_COLUMNS)
 
 
 def read_crest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crest image files as a binary file listing returns them."""
-    return _conform(spark.read.parquet(table_path(data_dir, "crest_files")), CREST_COLUMNS)
+    return _read(spark, data_dir, "crest_files", CREST_COLUMNS)
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV feed files, one row per physical line."""
-    return _conform(spark.read.parquet(table_path(data_dir, "match_feed_lines")), FEED_LINE_COLUMNS)
+    return _read(spark, data_dir, "match_feed_lines", FEED_LINE_COLUMNS)
 
 
 def read_crest_folder(spark: SparkSession, folder: str) -> DataFrame:
