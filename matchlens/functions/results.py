@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 WIN, DRAW, LOSS = "win", "draw", "loss"
 
@@ -40,17 +38,50 @@ def win_pct(wins: Column | str, games: Column | str) -> Column:
     return _c(wins).cast("double") / _c(games).cast("double") * F.lit(100.0)
 
 
-def format_pct(pct: Column | str) -> Column:
-    """One decimal and a percent sign, rounded from the exact binary value of the double.
+def _split(a: Column) -> tuple[Column, Column]:
+    """Dekker's split of a double into a high and a low half, each exact in 26 bits."""
+    c = F.lit(134217729.0) * a
+    hi = c - (c - a)
+    return hi, a - hi
+
+
+def _tenths_half_even(x: Column) -> Column:
+    """round(10 * x) to an integer, half to even, decided on the exact binary value of x.
 
-    Exact halves go to the even digit: 6.25 gives '6.2%'; a double stored just
-    below 0.15 gives '0.1%'.  Spark's own formatting rounds the shortest decimal
-    form half up, so this small step runs as an Arrow-batched Python function;
-    it is only ever applied to aggregated rows.
+    10 * x is computed exactly as p + err (Dekker's two-product), so a
+    product that lands on .5 only after rounding is told apart from a true tie.
     """
-    return _format_pct_exact(_c(pct))
+    ten = F.lit(10.0)
+    p = x * ten
+    ah, al = _split(x)
+    bh, bl = _split(ten)
+    err = ((ah * bh - p) + ah * bl + al * bh) + al * bl
+    n = F.rint(p)
+    frac = p - n
+    exact_tie_even = F.rint(p)
+    return (
+        F.when((frac == 0.5) & (err > 0), n + 1)
+        .when((frac == 0.5) & (err < 0), n)
+        .when((frac == -0.5) & (err < 0), n - 1)
+        .when((frac == -0.5) & (err > 0), n)
+        .otherwise(exact_tie_even)
+        .cast("bigint")
+    )
 
 
-@F.pandas_udf(StringType())
-def _format_pct_exact(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else f"{v:.1f}%")
+def format_pct(pct: Column | str) -> Column:
+    """One decimal and a percent sign, rounded from the exact binary value of the double.
+
+    Exact halves go to the even digit: 6.25 gives '6.2%', while a double
+    stored just below 0.15 gives '0.1%' (Spark's own formatting rounds the
+    shortest decimal form half up and would give '0.2%').  Computed with
+    exact double arithmetic, so it stays inside generated code.
+    """
+    x = _c(pct)
+    tenths = _tenths_half_even(x)
+    whole = F.abs(tenths) / F.lit(10)
+    sign = F.when(tenths < 0, F.lit("-")).otherwise(F.lit(""))
+    text = F.concat(
+        sign, F.floor(whole).cast("string"), F.lit("."), F.pmod(F.abs(tenths), F.lit(10)).cast("string"), F.lit("%")
+    )
+    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")).otherwise(text)

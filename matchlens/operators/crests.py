@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from matchlens.functions.png import NotAPng, decode_rgb_on_white, encode_rgb_png
+from matchlens.session import ship_code
 
 PIXELS_TYPE = StructType(
     [
@@ -58,6 +59,7 @@ def _encode(width: pd.Series, height: pd.Series, rgb: pd.Series) -> pd.Series:
 
 def decoded_crests(crest_files: DataFrame) -> DataFrame:
     """Each crest file with its decoded pixels (``px`` is null for unreadable files)."""
+    ship_code(crest_files.sparkSession)
     return crest_files.withColumn("px", _decode(F.col("content")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.stats import scored
+from matchlens.session import ship_code
 
 TABLE_KEY = ["competition", "group_name", "season"]
 
@@ -76,6 +77,7 @@ def colley_ratings(matches: DataFrame) -> DataFrame:
     Solves (2 + n_i) r_i - sum_j n_ij r_j = 1 + (w_i - l_i) / 2 per table;
     draws count in n but not in w or l.  Ratings of a table average 0.5.
     """
+    ship_code(matches.sparkSession)
     stats = _pair_stats(matches).select(*TABLE_KEY, "home_team", "away_team", "n", "hw", "aw")
     return stats.groupBy(*TABLE_KEY).applyInPandas(_colley_solve, COLLEY_SCHEMA)
 
@@ -198,6 +200,7 @@ def _poisson_table(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def poisson_team_strength(matches: DataFrame) -> DataFrame:
     """Attack and defence strengths per team and table by maximum likelihood."""
+    ship_code(matches.sparkSession)
     stats = _pair_stats(matches).select(*TABLE_KEY, "home_team", "away_team", "n", "hg", "ag")
     return stats.groupBy(*TABLE_KEY).applyInPandas(_poisson_table, POISSON_SCHEMA)
 
@@ -292,6 +295,7 @@ def elo_ratings(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
     are independent, so each is hash-partitioned to one task and streamed in
     (date, match id) order; the task keeps one rating per team.
     """
+    ship_code(matches.sparkSession)
     played = scored(matches).where(F.col("match_date").isNotNull())
     comps = team_components(played, checkpoint)
     tagged = played.join(comps.withColumnRenamed("team", "home_team"), "home_team").select(

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from matchlens.sources.tables import MATCH_COLUMNS
+from matchlens.session import ship_code
 
 _TYPES = {
     "bigint": LongType(),
@@ -81,6 +82,7 @@ def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def version_changes(deliveries: DataFrame) -> DataFrame:
     """Signed version changes (-1 retraction, +1 new current) of a delivery stream."""
+    ship_code(deliveries.sparkSession)
     return deliveries.groupBy("match_id").applyInPandasWithState(
         _track_versions,
         outputStructType=CHANGE_STRUCT,

@@ -44,3 +44,23 @@ def test_format_pct_examples(spark):
 def test_percent_decode_keeps_plus(spark):
     df = spark.createDataFrame([("Gr%C3%AAmio+Alfa%20FC",)], "v string")
     assert df.select(percent_decode("v")).first()[0] == "Grêmio+Alfa FC"
+
+
+def test_format_pct_over_many_ratios(spark):
+    pairs = [(w, g) for g in range(1, 201) for w in range(0, g + 1)]
+    df = spark.createDataFrame(pairs, "w int, g int").select(win_pct("w", "g").alias("p"))
+    got = df.select("p", format_pct("p").alias("label")).collect()
+    bad = [(r["p"], r["label"]) for r in got if r["label"] != f"{r['p']:.1f}%"]
+    assert not bad, bad[:5]
+
+
+def test_format_pct_near_halves(spark):
+    import random
+
+    random.seed(7)
+    values = [k / 20 for k in range(0, 2001)] + [random.uniform(0, 100) for _ in range(2000)]
+    values += [v + d for v in (0.15, 0.25, 14.45, 6.25, 99.95) for d in (-1e-15, 0.0, 1e-15)]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    got = df.select("p", format_pct("p").alias("label")).collect()
+    bad = [(r["p"], r["label"]) for r in got if r["label"] != f"{r['p']:.1f}%"]
+    assert not bad, bad[:5]
