@@ -48,6 +48,7 @@ CHANGE_STRUCT = StructType(list(MATCH_STRUCT.fields) + [StructField("sign", Inte
 STATE_STRUCT = StructType([f for f in MATCH_STRUCT.fields if f.name != "match_id"])
 FIELDS = [n for n, _ in MATCH_COLUMNS]
 STATE_FIELDS = [f.name for f in STATE_STRUCT.fields]
+STATE_UPDATED_AT = STATE_FIELDS.index("updated_at")
 
 
 def _none_if_na(value):
@@ -55,29 +56,25 @@ def _none_if_na(value):
 
 
 def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_id = key[0]
-    current = dict(zip(STATE_FIELDS, state.get)) if state.exists else None
+    current = state.get if state.exists else None
     best = None
+    best_at = None
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.loc[pdf["updated_at"].idxmax()]
-        if best is None or top["updated_at"] > best["updated_at"]:
-            best = top
+        i = int(pdf["updated_at"].values.argmax())
+        at = pdf["updated_at"].iat[i]
+        if best is None or at > best_at:
+            best, best_at = pdf.iloc[i], at
     if best is None:
         return
-    if current is not None and pd.Timestamp(best["updated_at"]) <= pd.Timestamp(current["updated_at"]):
+    if current is not None and pd.Timestamp(best_at) <= pd.Timestamp(current[STATE_UPDATED_AT]):
         return
-    rows = []
-    if current is not None:
-        rows.append({"match_id": match_id, **current, "sign": -1})
-    new = {n: _none_if_na(best[n]) for n in FIELDS}
-    rows.append({**new, "sign": 1})
-    state.update(tuple(new[n] for n in STATE_FIELDS))
-    out = pd.DataFrame(rows, columns=FIELDS + ["sign"])
-    for name in ("attendance", "home_goals", "away_goals", "home_position", "away_position", "season", "match_round"):
-        out[name] = out[name].astype("Int64")
-    yield out
+    new = tuple(_none_if_na(best[n]) for n in STATE_FIELDS)
+    rows = [(key[0], *current, -1)] if current is not None else []
+    rows.append((key[0], *new, 1))
+    state.update(new)
+    yield pd.DataFrame.from_records(rows, columns=FIELDS + ["sign"])
 
 
 def version_changes(deliveries: DataFrame) -> DataFrame:
