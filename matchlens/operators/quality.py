@@ -113,7 +113,7 @@ def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions:
     'negative_goals', 'negative_attendance' (below zero, including the -1
     'unknown' marker), 'bad_round' (round below 1), 'bad_position' (position
     below 1), 'date_outside_season' (played more than a year away from the
-    season), 'delivered_before_play' (delivery time before the match day) and
+    season), 'delivered_before_play' (delivered before the start, in UTC, of the match day) and
     'unknown_competition'.  Exact repeats of a delivery are reported once.
     """
     codes = competitions.select(F.col("code").alias("competition"), F.lit(True).alias("_known")).dropDuplicates(
@@ -132,7 +132,10 @@ def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions:
         ("bad_round", F.col("match_round") < 1),
         ("bad_position", (F.col("home_position") < 1) | (F.col("away_position") < 1)),
         ("date_outside_season", F.abs(F.year("match_date") - F.col("season")) > 1),
-        ("delivered_before_play", F.col("updated_at") < F.to_timestamp(F.col("match_date"))),
+        (
+            "delivered_before_play",
+            F.unix_seconds("updated_at") < F.unix_date("match_date").cast("bigint") * F.lit(86400),
+        ),
         ("unknown_competition", F.col("_known").isNull()),
     ]
     broken = F.filter(

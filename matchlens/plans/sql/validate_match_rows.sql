@@ -10,7 +10,7 @@ checked AS (
          r.match_round < 1 AS bad_round,
          r.home_position < 1 OR r.away_position < 1 AS bad_position,
          abs(year(r.match_date) - r.season) > 1 AS date_outside_season,
-         r.updated_at < r.match_date::TIMESTAMPTZ AS delivered_before_play,
+         epoch(r.updated_at) < epoch(r.match_date::TIMESTAMP) AS delivered_before_play,
          r.competition NOT IN (SELECT code FROM codes) AS unknown_competition
   FROM match_results r
   LEFT JOIN alias ah ON ah.alias = trim(r.home_team, {WS})
