@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import count_if, format_pct, result_points, win_pct
+from matchlens.operators.ranking import with_positions
 
 
 def has_coach_data(tm: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def coach_ranking(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:
     """Qualifying coaches ranked by wins, with games, rate and a top-``k`` flag.
 
     The caller applies the season and side choice to ``tm`` first, so the
-    games threshold counts only the chosen rows.  The check for coach data
+    games threshold counts only the chosen rows.  Ranks come from a
+    distributed global sort, not a single-task window.  The check for coach data
     runs first and costs one short scan that stops at the first named coach;
     without coach data the ranking is empty.
     """
@@ -59,8 +61,9 @@ def coach_ranking(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:
             [], "coach string, games bigint, wins bigint, win_pct double, win_pct_label string, rank int, top_ten boolean"
         )
     table = coach_record(tm).where(F.col("games") >= F.lit(min_games))
-    w = Window.orderBy(F.desc("wins"), F.asc("coach"))
-    ranked = table.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_positions(table, [F.desc("wins"), F.asc("coach")], "_pos").withColumn(
+        "rank", (F.col("_pos") + 1).cast("int")
+    )
     return ranked.select(
         "coach",
         "games",

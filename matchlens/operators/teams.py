@@ -7,10 +7,11 @@ Group keys are filtered for nulls, and means skip null values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import LOSS, WIN, count_if
+from matchlens.operators.ranking import rank_within
 
 
 def with_attendance(tm: DataFrame) -> DataFrame:
@@ -161,7 +162,8 @@ def league_overview(tm: DataFrame, k: int = 10) -> DataFrame:
     Metrics: 'avg_goals' (every team, ascending, nulls last), 'avg_attendance'
     (teams with a positive crowd, ascending), 'wins' and 'losses' (the top
     ``k`` teams with at least one, descending).  Ties break by team name.
-    The caller applies the season and side choice to ``tm`` first.
+    The caller applies the season and side choice to ``tm`` first.  Ranks
+    within a metric come from one distributed sort over all metrics.
     """
     per_team = tm.where(F.col("team").isNotNull()).groupBy("team").agg(
         F.avg("goals_for").alias("avg_goals"),
@@ -188,9 +190,8 @@ def league_overview(tm: DataFrame, k: int = 10) -> DataFrame:
         | (F.col("metric").isin("wins", "losses") & (F.col("value") > 0))
     )
     ascending = F.col("metric").isin("avg_goals", "avg_attendance")
-    order_value = F.when(ascending, F.col("value")).otherwise(-F.col("value"))
-    w = Window.partitionBy("metric").orderBy(F.asc_nulls_last(order_value), F.asc("team"))
-    ranked = kept.withColumn("rank", F.row_number().over(w))
+    keyed = kept.withColumn("_order", F.when(ascending, F.col("value")).otherwise(-F.col("value")))
+    ranked = rank_within(keyed, "metric", [F.asc_nulls_last("_order"), F.asc("team")])
     return ranked.where(ascending | (F.col("rank") <= k)).select(
         "metric", F.col("rank").cast("int").alias("rank"), "team", F.col("value").cast("double").alias("value")
     )
