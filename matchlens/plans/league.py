@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding the Parquet tables, and
 returns a lazy DataFrame.  Parameterised analyses take their parameters as
-keyword arguments with the defaults of the dashboard they serve (all seasons,
+keyword arguments with defaults of all seasons,
 both sides, five games for coaches).
 """
 
@@ -234,7 +234,7 @@ def write_result_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current matches as a CSV file under the dashboard's column names and read them back.
+    """Write the current matches as a CSV file under Portuguese column names and read them back.
 
     Exercises the CSV reader end to end: columns bound by name, integers
     cast from text, optional columns restored.

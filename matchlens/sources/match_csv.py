@@ -1,8 +1,8 @@
 """Headed CSV match files: read by column name, conform types, write reports.
 
-A match CSV may come with the column names of this library or with the
-Portuguese names used by the original dashboard's data files; both are
-accepted.  Columns are read as text (no schema inference pass) and cast by
+A match CSV may come with the column names of this library or with their
+Portuguese equivalents (ano_campeonato, rodada, time_mandante, ...); both
+are accepted.  Columns are read as text (no schema inference pass) and cast by
 name, so the column order does not matter.  Integers written with a zero
 fraction such as ``13.0`` are accepted.  Optional columns (attendance,
 coaches, positions, group) may be absent and come back as nulls; a missing
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlens.sources.tables import MATCH_COLUMNS
 
-# Column names of the original dashboard's match file, mapped to ours.
+# Portuguese match-file column names, mapped to ours.
 PORTUGUESE_COLUMNS = {
     "ano_campeonato": "season",
     "rodada": "match_round",

@@ -17,7 +17,7 @@ def write(text):
 
 
 def test_portuguese_names_reordered_and_float_integers(spark):
-    # Invented rows in the dashboard's column naming.
+    # Invented rows under the Portuguese column names.
     path = write(
         "gols_visitante,time_mandante,time_visitante,gols_mandante,ano_campeonato,rodada,data,estadio,publico\n"
         "0.0,Alfa FC,Beta,2.0,2020.0,1,2020-05-01,\"Arena, Norte\",13.0\n"
