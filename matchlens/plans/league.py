@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder holding the Parquet tables, and
 returns a lazy DataFrame.  Parameterised analyses take their parameters as
-keyword arguments with defaults of all seasons,
-both sides, five games for coaches).
+keyword arguments; the defaults are all seasons, both sides and five games
+for coaches.
 """
 
 from __future__ import annotations
