@@ -149,3 +149,24 @@ def test_real_crest_files_decode(spark, small_dir):
     for r in pixels:
         assert len(r["rgb"]) == 3 * r["width"] * r["height"]
         assert all(0 <= v <= 255 for v in r["rgb"])
+
+
+def test_crest_folder_reader(spark, files):
+    import os
+    import tempfile
+
+    from matchlens.sources.tables import read_crest_folder
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "nested"))
+    for i, (name, data) in enumerate(files.items()):
+        sub = "nested" if i % 2 else ""
+        with open(os.path.join(folder, sub, urllib.parse.quote(name) + ".png"), "wb") as fh:
+            fh.write(data)
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not a crest")
+    table = read_crest_folder(spark, folder)
+    assert table.columns == ["path", "modified_at", "length", "content"]
+    names = {r["name"] for r in crests.crest_file_teams(table).collect()}
+    assert names == set(files)
+    assert crests.crest_pixels(table).count() == 4
