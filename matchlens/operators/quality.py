@@ -146,3 +146,32 @@ def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions:
         cleaned.select("match_id", "updated_at", F.explode(broken).alias("rule"))
         .distinct()
     )
+
+
+def attendance_outliers(matches: DataFrame, factor: float = 5.0, min_matches: int = 3) -> DataFrame:
+    """Current matches whose crowd is implausibly large for their stadium.
+
+    A crowd is flagged when it exceeds ``factor`` times the median positive
+    crowd of the same stadium (stadiums with at least ``min_matches``
+    crowds), the typical footprint of a figure keyed in ten times too large.
+    The per-stadium medians are approximate (rank error under 0.01%) and
+    computed with one partially aggregated pass; the join back to the
+    matches is against one row per stadium.
+    """
+    crowds = matches.where(F.col("stadium").isNotNull() & (F.col("attendance") > 0))
+    medians = crowds.groupBy("stadium").agg(
+        F.percentile_approx("attendance", 0.5, 10000).alias("stadium_median"),
+        F.count("*").alias("stadium_matches"),
+    )
+    flagged = crowds.join(medians.where(F.col("stadium_matches") >= min_matches), "stadium").where(
+        F.col("attendance") > F.lit(factor) * F.col("stadium_median")
+    )
+    return flagged.select(
+        "match_id",
+        "competition",
+        "season",
+        "stadium",
+        "attendance",
+        F.col("stadium_median").cast("int").alias("stadium_median"),
+        (F.col("attendance") / F.col("stadium_median")).alias("ratio"),
+    )

@@ -155,3 +155,8 @@ def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchlens.operators import models
 
     return models.attendance_forecast(inputs.matches(spark, data_dir))
+
+
+def attendance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current matches with a crowd far above their stadium's median."""
+    return quality.attendance_outliers(_current(spark, data_dir))
