@@ -68,27 +68,24 @@ def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs with Arrow-batched Python stages call this once per Spark context:
-    the package is zipped into the shared folder and added with
-    ``addPyFile``, the same as passing it with ``--py-files``.  Nothing is
-    done when the package is already shipped.
+    the package is zipped and added with ``addPyFile``, the same as passing it
+    with ``--py-files``; Spark sends the archive from the driver to executors.
+    Nothing is done when the package is already shipped.
     """
     import os
-    import zipfile
+    import shutil
+    import tempfile
 
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_path(spark, "code")
-    local_target = target[len("file:") :] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "matchlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="code-"), "matchlens"),
+        "zip",
+        os.path.dirname(package_dir),
+        os.path.basename(package_dir),
+    )
     sc.addPyFile(archive)
     _SHIPPED.add(key)
