@@ -1,12 +1,13 @@
 """Token ids in compact binary files: patched frame-of-reference blocks with an index of their starts.
 
 A file holds the ids of a run of documents.  Ids are cut into blocks of 256.  Each block stores its values less the
-block's minimum, packed at the smallest width that fits nine tenths of them; the high bits of the others stand in a
-list of exceptions.  The index, which gives the width, minimum and place of each block, comes last, before five
+block's minimum, packed at the smallest width that fits 98 of 100 of them; the high bits of the others stand in a list
+of exceptions.  The index, which gives the width, minimum and place of each block, comes last, before five
 counts.  So any range of ids can be read without the rest.
 
-    blocks | exceptions: uint32 position in file order, uint32 high bits | widths uint8 | minima uint32 |
-    block starts uint64 | doc_id int64, first id uint64 of each document | five uint64 counts
+    blocks | block starts uint64 | doc_id int64 and first id uint64 of each document | minima uint32 |
+    high bits uint32 of exceptions | their places in their blocks uint8 | exceptions of each block uint8 | widths uint8 |
+    five uint64 counts: words, exceptions, blocks, documents, ids
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from matchlens.session import new_work_path, ship_code
 
 BLOCK = 256
 LANES = 64
-FIT = 0.9
+FIT = 0.98
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -65,7 +66,6 @@ class Writer:
         self.rest = np.zeros(0, np.uint32)
         self.blocks, self.widths, self.minima, self.exceptions = [], [], [], []
         self.docs, self.firsts, self.n = [], [], 0
-        self.packed = 0
 
     def add(self, doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
         self.docs.append(doc_ids.astype(np.int64))
@@ -85,7 +85,7 @@ class Writer:
         width = np.partition(_bits(rest), int(BLOCK * FIT) - 1, axis=1)[:, int(BLOCK * FIT) - 1]
         high = rest >> width[:, None].astype(np.uint32) if width.max() < 32 else np.where(width[:, None] < 32, rest >> (width[:, None] & 31), 0)
         row, place = np.nonzero(high)
-        self.exceptions.append(np.stack([(self.packed + row * BLOCK + place).astype(np.uint64), high[row, place].astype(np.uint64)], 1))
+        self.exceptions.append((np.bincount(row, minlength=len(rows)).astype(np.uint8), place.astype(np.uint8), high[row, place].astype(np.uint32)))
         words = [None] * len(rows)
         for w in np.unique(width):
             same = np.flatnonzero(width == w)
@@ -95,7 +95,6 @@ class Writer:
         self.blocks.append(np.concatenate(words) if words else np.zeros(0, np.uint64))
         self.widths.append(width)
         self.minima.append(low)
-        self.packed += len(ids)
 
     def parts(self) -> list[np.ndarray]:
         """All parts of the file, once every document is added."""
@@ -105,10 +104,10 @@ class Writer:
         joined = lambda x, kind: np.concatenate([np.zeros(0, kind), *x]).astype(kind)
         widths = joined(self.widths, np.uint8)
         starts = np.concatenate([[0], np.cumsum(widths.astype(np.uint64) * (BLOCK // LANES))]).astype(np.uint64)
-        exceptions = np.concatenate([np.zeros((0, 2), np.uint64), *self.exceptions])
+        each, places, high = (joined([x[k] for x in self.exceptions], kind) for k, kind in enumerate((np.uint8, np.uint8, np.uint32)))
         docs = joined(self.docs, np.int64)
-        counts = np.array([int(starts[-1]), len(exceptions), len(widths), len(docs), self.n], np.uint64)
-        return [*self.blocks, exceptions, starts, docs, joined(self.firsts, np.uint64), joined(self.minima, np.uint32), widths, counts]
+        counts = np.array([int(starts[-1]), len(high), len(widths), len(docs), self.n], np.uint64)
+        return [*self.blocks, starts, docs, joined(self.firsts, np.uint64), joined(self.minima, np.uint32), high, places, each, widths, counts]
 
 
 class Reader:
@@ -124,10 +123,11 @@ class Reader:
             at += len(part)
             return part.view(kind)
 
-        self.words, self.exceptions = take(words, np.uint64), take(2 * exceptions, np.uint64).reshape(-1, 2)
-        self.starts, self.doc_ids = take(blocks + 1, np.uint64).astype(np.int64), take(docs, np.int64)
-        self.firsts = np.append(take(docs, np.uint64).astype(np.int64), self.n)
-        self.minima, self.widths = take(blocks, np.uint32), take(blocks, np.uint8)
+        self.words, self.starts = take(words, np.uint64), take(blocks + 1, np.uint64).astype(np.int64)
+        self.doc_ids, self.firsts = take(docs, np.int64), np.append(take(docs, np.uint64).astype(np.int64), self.n)
+        self.minima, self.high, self.places = take(blocks, np.uint32), take(exceptions, np.uint32), take(exceptions, np.uint8)
+        self.patches = np.concatenate([[0], np.cumsum(take(blocks, np.uint8), dtype=np.int64)])
+        self.widths = take(blocks, np.uint8)
 
     def ids(self, first: int, last: int) -> np.ndarray:
         """The ids from number ``first`` up to ``last``, unpacking only the blocks that hold them."""
@@ -141,9 +141,9 @@ class Reader:
             words = self.words[self.starts[a:b][same][:, None] + np.arange(size)]
             out[same] = _unpack(words.reshape(-1, w) if w else np.zeros((len(same) * BLOCK // LANES, 0), np.uint64), w).reshape(-1, BLOCK)
         flat = out.reshape(-1)
-        i, j = np.searchsorted(self.exceptions[:, 0], [a * BLOCK, b * BLOCK])
-        at = self.exceptions[i:j, 0].astype(np.int64) - a * BLOCK
-        flat[at] |= (self.exceptions[i:j, 1] << widths[at // BLOCK].astype(np.uint64)).astype(np.uint32)
+        i, j = self.patches[a], self.patches[b]
+        block = np.repeat(np.arange(b - a), np.diff(self.patches[a : b + 1]))
+        flat[block * BLOCK + self.places[i:j]] |= self.high[i:j] << widths[block]
         out += self.minima[a:b, None]
         return flat[first - a * BLOCK : last - a * BLOCK]
 
