@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.llm import byte_bpe, packing, token_files
+from matchlens.llm import byte_bpe, packing, quality_classifier, quality_rules, secret_scan, token_files, vector_search
 from matchlens.sources.tables import table_path
 
 
@@ -25,3 +26,34 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4,096 tokens."""
     return packing.pack_documents(documents(spark, data_dir))
+
+
+def fold(parts: int):
+    """A fixed number from 0 up to ``parts`` for each doc_id, to hold documents out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; a third of the labels is held out to judge the scores."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = quality_classifier.fit_quality_model(docs, labels.where(fold(3) != 1))
+    scored = quality_classifier.classify_quality(docs, model)
+    return scored.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials in all documents."""
+    return secret_scan.scan_secrets(documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for every document whether to keep it, by fixed limits and boosted trees."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_trees(docs, labels))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector, by integer inner product."""
+    return vector_search.search(spark.read.parquet(table_path(data_dir, "embeddings")))
