@@ -52,7 +52,7 @@ def fit_quality_model(
     from pyspark.ml.feature import VectorAssembler
 
     sample = document_statistics(labelled_sample(docs, labels, sample_rows), ["quality"]).select("quality", *SHARES)
-    sample = sample.coalesce(4).checkpoint()
+    sample = sample.repartition(4).checkpoint()
     counts = {x["quality"]: x["count"] for x in sample.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return RuleModel({0: -4.0, 1: 4.0}[min(counts)] if counts else 0.0)

@@ -17,10 +17,13 @@ DIRECTIONS = {"symbol_share": -1, "dup_line_share": -1, "repeat_share": -1, "upp
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Up to ``rows`` labelled documents, chosen by a hash of doc_id, as (doc_id, text, quality)."""
+    """Up to ``rows`` labelled documents, chosen by a hash of doc_id, as (doc_id, text, quality).
+
+    The chosen labels are at most ``rows`` pairs of numbers, so they are sent to every task and no text is shuffled.
+    """
     chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def fit_quality_trees(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> boosted_trees.Trees | None:

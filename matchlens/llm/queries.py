@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import byte_bpe, packing, quality_classifier, quality_rules, secret_scan, token_files, vector_search
+from matchlens.llm import byte_bpe, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
 from matchlens.sources.tables import table_path
 
 
@@ -57,3 +57,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector, by integer inner product."""
     return vector_search.search(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document repeats, in strings of 50 bytes, of documents before it."""
+    return passages.repeated_passages(documents(spark, data_dir))
