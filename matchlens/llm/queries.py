@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import byte_bpe, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
+from matchlens.llm import byte_bpe, language_model, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
 from matchlens.sources.tables import table_path
 
 
@@ -62,3 +62,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document repeats, in strings of 50 bytes, of documents before it."""
     return passages.repeated_passages(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model; a fifth of them is held out from its counts."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    scored = language_model.score_texts(docs, language_model.fit(docs.where(~held_out)))
+    return scored.withColumn("held_out", held_out)
