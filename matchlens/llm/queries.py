@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import byte_bpe, language_model, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
+from matchlens.llm import byte_bpe, language_model, near_duplicates, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
 from matchlens.sources.tables import table_path
 
 
@@ -70,3 +70,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold(5) == 1, F.lit(False))
     scored = language_model.score_texts(docs, language_model.fit(docs.where(~held_out)))
     return scored.withColumn("held_out", held_out)
+
+
+def near_duplicates_by_three_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share 85 of 100 shingles of three words."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir), words=3, percent=85)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from matchlens.llm.flat_text import distinct_spans, mix, per_row, slices, word_spans
 from matchlens.session import ship_code
@@ -101,7 +102,7 @@ def statistics(data: np.ndarray, bounds: np.ndarray, window: int = 5) -> dict[st
     return out
 
 
-STATISTICS_SCHEMA = ", ".join(["doc_id long", *(f"{x} long" for x in COUNTS), *(f"{x} double" for x in SHARES)])
+STATISTICS_SCHEMA = ", ".join([*(f"{x} long" for x in COUNTS), *(f"{x} double" for x in SHARES)])
 
 
 def document_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -115,6 +116,5 @@ def document_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataF
             columns = [pa.array(found[x].astype(np.int64)) for x in COUNTS] + [pa.array(found[x].astype(float)) for x in SHARES]
             yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in kept), *columns], [*kept, *COUNTS, *SHARES])
 
-    kinds = dict(docs.dtypes)
-    schema = ", ".join([*(f"{x} {kinds[x]}" for x in kept), *STATISTICS_SCHEMA.split(", ")[1:]])
+    schema = StructType(docs.select(kept).schema.fields + StructType.fromDDL(STATISTICS_SCHEMA).fields)
     return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(work, schema)
