@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: The white space that ends a word: a blank and the control characters 9 to 13.
 SPACE = np.zeros(256, bool)
@@ -47,6 +47,8 @@ def slices(
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
             yield batch.slice(first, last - first), data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
             first = last
+        # Workers live on after a task, so they give back what they do not use.
+        pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from matchlens.llm.flat_text import mix, per_row, slices
 from matchlens.llm.hash_arrays import Table, block_schema, blocks, build, shard_count, shard_of
 from matchlens.session import new_work_path, ship_code
 
-SLICE = 2 << 20
+SLICE = 1 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = 2**63 - 1
 

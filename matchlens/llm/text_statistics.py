@@ -13,6 +13,9 @@ from matchlens.session import ship_code
 #: Characters that prose seldom holds.
 SYMBOLS = b"#*$%&|<>"
 
+#: Bytes of text at a time; each takes many numbers.
+SLICE = 1 << 20
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["word_length", "symbol_share", "dup_line_share", "repeat_share", "upper_share", "digit_share", "mark_share", "same_as_last_share", "distinct_share", "words_per_line", "longest_word"]
 
@@ -111,7 +114,7 @@ def document_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataF
     kept = ["doc_id", *(keep or [])]
 
     def work(batches):
-        for rows, data, bounds in slices(batches):
+        for rows, data, bounds in slices(batches, limit=SLICE):
             found = statistics(data, bounds)
             columns = [pa.array(found[x].astype(np.int64)) for x in COUNTS] + [pa.array(found[x].astype(float)) for x in SHARES]
             yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in kept), *columns], [*kept, *COUNTS, *SHARES])
