@@ -43,8 +43,8 @@ def coach_table(tm: DataFrame, min_games: int = 5) -> DataFrame:
 
 
 def top_coaches(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:
-    """The first ``k`` rows of the coach table."""
-    return coach_table(tm, min_games).limit(k)
+    """Coach and wins of the first ``k`` rows of the coach table."""
+    return coach_table(tm, min_games).limit(k).select("coach", "wins")
 
 
 def coach_ranking(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:

@@ -212,7 +212,7 @@ ELO_K = 20.0
 ELO_SCHEMA = "team string, rating double, matches bigint"
 
 
-def team_components(matches: DataFrame, checkpoint: bool = True, max_rounds: int = 200) -> DataFrame:
+def team_components(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Connected components of the graph whose edges join teams that met.
 
     Minimum-label propagation over the distinct team pairs, one join and
@@ -226,7 +226,7 @@ def team_components(matches: DataFrame, checkpoint: bool = True, max_rounds: int
     if checkpoint:
         links = links.checkpoint()
     labels = links.select(F.col("src").alias("team")).distinct().withColumn("component", F.col("team"))
-    for _ in range(max_rounds):
+    while True:
         offers = links.join(labels.withColumnRenamed("team", "dst"), "dst").select(
             F.col("src").alias("team"), "component"
         )

@@ -15,8 +15,8 @@ keyed AS (
 w_runs AS (SELECT team, season, max(n) AS m FROM (SELECT team, season, win_key, count(*) AS n FROM keyed WHERE win_key IS NOT NULL GROUP BY ALL) GROUP BY ALL),
 u_runs AS (SELECT team, season, max(n) AS m FROM (SELECT team, season, unbeaten_key, count(*) AS n FROM keyed WHERE unbeaten_key IS NOT NULL GROUP BY ALL) GROUP BY ALL),
 l_runs AS (SELECT team, season, max(n) AS m FROM (SELECT team, season, loss_key, count(*) AS n FROM keyed WHERE loss_key IS NOT NULL GROUP BY ALL) GROUP BY ALL),
-ts AS (SELECT DISTINCT team, season FROM played)
-SELECT ts.team, ts.season,
+ts AS (SELECT team, season, count(*) AS games FROM played GROUP BY ALL)
+SELECT ts.team, ts.season, ts.games,
        coalesce(w.m, 0)::INT AS longest_win_run,
        coalesce(u.m, 0)::INT AS longest_unbeaten_run,
        coalesce(l.m, 0)::INT AS longest_loss_run
