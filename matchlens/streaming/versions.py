@@ -51,8 +51,18 @@ STATE_FIELDS = [f.name for f in STATE_STRUCT.fields]
 STATE_UPDATED_AT = STATE_FIELDS.index("updated_at")
 
 
-def _none_if_na(value):
-    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
+INTEGER_FIELDS = {f.name for f in STATE_STRUCT.fields if isinstance(f.dataType, (IntegerType, LongType))}
+
+
+def _stored_value(name: str, value):
+    """A cell as the state keeps it.
+
+    Pandas holds an integer column with a missing value as floats, and an
+    integer state field given a float would be stored as null.
+    """
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    return int(value) if name in INTEGER_FIELDS else value
 
 
 def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -70,7 +80,7 @@ def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         return
     if current is not None and pd.Timestamp(best_at) <= pd.Timestamp(current[STATE_UPDATED_AT]):
         return
-    new = tuple(_none_if_na(best[n]) for n in STATE_FIELDS)
+    new = tuple(_stored_value(n, best[n]) for n in STATE_FIELDS)
     rows = [(key[0], *current, -1)] if current is not None else []
     rows.append((key[0], *new, 1))
     state.update(new)

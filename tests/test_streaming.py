@@ -112,6 +112,30 @@ def test_round_totals_stream(spark, folders):
     assert rows(got, cols) == rows(want, cols)
 
 
+def test_correction_after_null_and_final_score_in_one_batch(spark, folders):
+    base, watch = folders
+    al = aliases(spark)
+    waves = [
+        [
+            delivery(1, 1, "Alfa", "Beta", None, None, att=None),
+            delivery(1, 2, "Alfa", "Beta", 2, 0),
+            delivery(2, 1, "Gama", "Beta", None, None),
+        ],
+        [delivery(1, 3, "Alfa", "Beta", 0, 3), delivery(2, 2, "Gama", "Beta", 1, 0)],
+    ]
+    seen = []
+    for i, wave in enumerate(waves):
+        arrive(spark, watch, wave, f"wave{i}")
+        seen += wave
+        source = jobs.read_delivery_stream(spark, watch + "/*")
+        jobs.start_wins_by_team(source, al, base + "/wins", base + "/wins-checkpoint").awaitTermination()
+        jobs.start_round_totals(source, base + "/rounds", base + "/rounds-checkpoint").awaitTermination()
+        want = teams.team_record(team_matches(curated_matches(spark.createDataFrame(seen, MATCH_SCHEMA), al)))
+        assert rows(jobs.read_wins_by_team(spark, base + "/wins"), want.columns) == rows(want, want.columns)
+        totals = rows(jobs.read_round_totals(spark, base + "/rounds"), ["matches", "scored", "goals"])
+        assert totals == [[(2, 1, 2)], [(2, 2, 4)]][i]
+
+
 def test_feed_file_stream(spark, folders):
     from matchlens.sources import feed_csv
 
