@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import count_if
-from matchlens.operators.stats import scored
 
 OUTCOMES = ["home_win", "draw", "away_win"]
 
@@ -59,26 +58,26 @@ FORM_FEATURES = [
 
 
 def outcome_features(matches: DataFrame, tm: DataFrame) -> DataFrame:
-    """Scored matches with previous-season form of both teams and the outcome label."""
+    """Matches with previous-season form of both teams and the outcome label, null without a score."""
     form = season_form(tm)
-    s = scored(matches)
-    with_home = _previous_form(s, form, "home")
+    with_home = _previous_form(matches, form, "home")
     both = _previous_form(with_home, form, "away")
     label = (
         F.when(F.col("home_goals") > F.col("away_goals"), 0.0)
         .when(F.col("home_goals") == F.col("away_goals"), 1.0)
-        .otherwise(2.0)
+        .when(F.col("home_goals") < F.col("away_goals"), 2.0)
     )
     return both.withColumn("label", label)
 
 
 def outcome_probabilities(matches: DataFrame, tm: DataFrame, test_season: int) -> DataFrame:
-    """Probabilities of home win, draw and away win for each scored match of ``test_season``.
+    """Probabilities of home win, draw and away win for each match of ``test_season``.
 
     The model is fitted on the scored matches of all earlier seasons only.
+    Matches not yet played are predicted too; their ``outcome`` is null.
     """
     data = outcome_features(matches, tm)
-    train = data.where(F.col("season") < test_season)
+    train = data.where((F.col("season") < test_season) & F.col("label").isNotNull())
     test = data.where(F.col("season") == test_season)
     assembler = VectorAssembler(inputCols=FORM_FEATURES, outputCol="features")
     model = Pipeline(
@@ -99,7 +98,8 @@ def outcome_probabilities(matches: DataFrame, tm: DataFrame, test_season: int) -
 
 
 def outcome_log_loss(predictions: DataFrame) -> DataFrame:
-    """Mean log loss and accuracy of outcome predictions (one row)."""
+    """Mean log loss and accuracy over the predicted matches with a score (one row)."""
+    predictions = predictions.where(F.col("outcome").isNotNull())
     p_true = (
         F.when(F.col("outcome") == "home_win", F.col("p_home_win"))
         .when(F.col("outcome") == "draw", F.col("p_draw"))

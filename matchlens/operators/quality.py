@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import has_outer_whitespace, strip_outer_whitespace
-from matchlens.operators.matches import alias_lookup, clean_team_names
+from matchlens.operators.matches import alias_lookup, clean_name
 
 
 def correction_log(deliveries: DataFrame) -> DataFrame:
@@ -105,49 +105,49 @@ def data_quality_summary(deliveries: DataFrame, aliases: DataFrame) -> DataFrame
     )
 
 
-def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Flag deliveries that break basic rules, one row per delivery and broken rule.
+def deliveries_with_broken_rules(deliveries: DataFrame, aliases: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Deliveries that break basic rules, as delivered, with the list of ``rules`` each breaks.
 
-    Rules: 'blank_team' (a team empty after stripping), 'same_team' (both
-    sides clean to one club), 'half_score' (one goal missing),
-    'negative_goals', 'negative_attendance' (below zero, including the -1
-    'unknown' marker), 'bad_round' (round below 1), 'bad_position' (position
-    below 1), 'date_outside_season' (played more than a year away from the
-    season), 'delivered_before_play' (delivered before the start, in UTC, of the match day) and
-    'unknown_competition'.  Exact repeats of a delivery are reported once.
+    Rules: 'same_team' (both sides clean to one club), 'half_score' (one goal
+    missing), 'negative_goals', 'negative_attendance' (below zero, including
+    the -1 'unknown' marker), 'bad_round' (round below 1), 'bad_position'
+    (position below 1), 'date_outside_season' (played neither in the season's
+    year nor in the next) and 'unknown_competition'.  Exact repeats of a
+    delivery count once.
     """
     codes = competitions.select(F.col("code").alias("competition"), F.lit(True).alias("_known")).dropDuplicates(
         ["competition"]
     )
-    cleaned = clean_team_names(
-        deliveries.withColumn("_raw_home", F.col("home_team")).withColumn("_raw_away", F.col("away_team")), aliases
-    ).join(codes, "competition", "left")
-    one_null = F.col("home_goals").isNull() != F.col("away_goals").isNull()
+    lookup = alias_lookup(aliases)
+    named = clean_name(clean_name(deliveries, "home_team", lookup, "_home"), "away_team", lookup, "_away")
+    year = F.year("match_date")
     rules = [
-        ("blank_team", (strip_outer_whitespace("_raw_home") == "") | (strip_outer_whitespace("_raw_away") == "")),
-        ("same_team", F.col("home_team") == F.col("away_team")),
-        ("half_score", one_null),
+        ("same_team", F.col("_home") == F.col("_away")),
+        ("half_score", F.col("home_goals").isNull() != F.col("away_goals").isNull()),
         ("negative_goals", (F.col("home_goals") < 0) | (F.col("away_goals") < 0)),
         ("negative_attendance", F.col("attendance") < 0),
         ("bad_round", F.col("match_round") < 1),
         ("bad_position", (F.col("home_position") < 1) | (F.col("away_position") < 1)),
-        ("date_outside_season", F.abs(F.year("match_date") - F.col("season")) > 1),
-        (
-            "delivered_before_play",
-            F.unix_seconds("updated_at") < F.unix_date("match_date").cast("bigint") * F.lit(86400),
-        ),
+        ("date_outside_season", (year != F.col("season")) & (year != F.col("season") + 1)),
         ("unknown_competition", F.col("_known").isNull()),
     ]
-    broken = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-        lambda x: x.isNotNull(),
-    )
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return (
-        cleaned.select("match_id", "updated_at", F.explode(broken).alias("rule"))
-        .distinct()
+        named.join(codes, "competition", "left")
+        .withColumn("rules", broken)
+        .where(F.size("rules") > 0)
+        .select(*deliveries.columns, "rules")
+        .dropDuplicates(["match_id", "updated_at"])
     )
 
 
+def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions: DataFrame, quarantine: str) -> DataFrame:
+    """Write violating deliveries to the table ``quarantine``; return one row per delivery and broken rule."""
+    deliveries_with_broken_rules(deliveries, aliases, competitions).write.mode("overwrite").parquet(quarantine)
+    held = deliveries.sparkSession.read.parquet(quarantine)
+    return held.select("match_id", "updated_at", F.explode("rules").alias("rule"))
+
+
 def attendance_outliers(matches: DataFrame, factor: float = 5.0, min_matches: int = 3) -> DataFrame:
     """Current matches whose crowd is implausibly large for their stadium.
 

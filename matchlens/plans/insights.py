@@ -89,8 +89,12 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write deliveries that break a basic rule to a fresh quarantine table and list what each breaks."""
     return quality.validate_match_rows(
-        inputs.deliveries(spark, data_dir), inputs.aliases(spark, data_dir), inputs.competitions(spark, data_dir)
+        inputs.deliveries(spark, data_dir),
+        inputs.aliases(spark, data_dir),
+        inputs.competitions(spark, data_dir),
+        new_work_path(spark, "quarantined-deliveries"),
     )
 
 

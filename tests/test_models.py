@@ -16,6 +16,7 @@ def test_outcome_model_beats_uniform_guess(spark, data_root):
     predictions = models.outcome_probabilities(m, team_matches(m), 2025)
     sums = predictions.select((F.col("p_home_win") + F.col("p_draw") + F.col("p_away_win")).alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-9 for r in sums)
+    assert predictions.count() == m.where("season = 2025").count()
     quality = models.outcome_log_loss(predictions).first()
     assert quality["matches"] > 100
     assert quality["log_loss"] < math.log(3)
