@@ -94,6 +94,43 @@ def coach_totals(tm: DataFrame) -> DataFrame:
     )
 
 
+def coach_report_omissions(tm: DataFrame) -> DataFrame:
+    """What the coach reports leave out, one row per omitted entry and missing thing.
+
+    The club and coach splits need a home and an away row of the pair; the
+    coach totals need a win and a loss of the coach.  Each entry comes with its
+    whole record, so nobody has to look up what the reports hide.
+    """
+    record = [
+        F.count("*").alias("games"),
+        *[count_if(F.col("result") == r).alias(c) for r, c in (("win", "wins"), ("draw", "draws"), ("loss", "losses"))],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("goals_for", "goals_against")],
+    ]
+    sides = [count_if(F.col("side") == s).alias(s) for s in ("home", "away")]
+    pairs = tm.where(F.col("coach").isNotNull()).groupBy("team", "coach").agg(*record, *sides)
+    measures = ["games", "wins", "draws", "losses", "goals_for", "goals_against"]
+    totals = pairs.groupBy("coach").agg(*[F.sum(c).alias(c) for c in measures])
+
+    def missing(needs: dict[str, str]) -> F.Column:
+        return F.explode(F.array_compact(F.array(*[F.when(F.col(c) == 0, F.lit(name)) for name, c in needs.items()])))
+
+    one_sided = pairs.select(
+        F.lit("team_coach_splits").alias("report"),
+        "team",
+        "coach",
+        missing({"home": "home", "away": "away"}).alias("missing"),
+        *measures,
+    )
+    one_result = totals.select(
+        F.lit("coach_totals").alias("report"),
+        F.lit(None).cast("string").alias("team"),
+        "coach",
+        missing({"win": "wins", "loss": "losses"}).alias("missing"),
+        *measures,
+    )
+    return one_sided.unionByName(one_result)
+
+
 SPLIT_COUNTS = ["home_wins", "home_draws", "home_losses", "away_wins", "away_draws", "away_losses"]
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.functions.results import WIN, count_if
 from matchlens.operators.matches import alias_lookup, clean_name
+from matchlens.session import ship_code
 
 
 def raw_team_values(deliveries: DataFrame) -> DataFrame:
@@ -72,3 +77,46 @@ def alias_conflicts(aliases: DataFrame) -> DataFrame:
         .distinct()
     )
     return repeated.unionByName(two_targets).unionByName(chains).unionByName(selfs)
+
+
+def plain_spelling(name: str) -> str:
+    """``name`` without accents, in lower case, with single inner spaces and no outer white space."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+    return " ".join(letters.lower().split())
+
+
+def name_spelling_groups(tm: DataFrame) -> DataFrame:
+    """Teams and coaches whose record is split over spellings that differ only in case, accents or spacing.
+
+    One row per group of at least two names, for a person to review; nothing
+    is renamed.  ``preferred`` is the spelling with most rows.  Rows are counted
+    per name first, so only distinct names pass through Python, which Spark
+    needs here because it has no function for Unicode decomposition.
+    """
+    ship_code(tm.sparkSession)
+
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_spelling)
+
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("team", "coach")])
+    per_name = (
+        tm.select(F.explode(kinds).alias("n"), "result")
+        .select("n.kind", "n.name", "result")
+        .where(F.col("name").isNotNull())
+        .groupBy("kind", "name")
+        .agg(F.count("*").alias("games"), count_if(F.col("result") == WIN).alias("wins"))
+    )
+    most_rows_first = F.struct((-F.col("games")).alias("order"), "name")
+    groups = (
+        per_name.withColumn("plain", plain("name"))
+        .where(F.col("plain") != "")
+        .groupBy("kind", "plain")
+        .agg(
+            F.min(most_rows_first)["name"].alias("preferred"),
+            F.array_sort(F.collect_list("name")).alias("spellings"),
+            F.sum("games").alias("games"),
+            F.sum("wins").alias("wins"),
+        )
+    )
+    return groups.where(F.size("spellings") > 1).select("kind", "preferred", "spellings", "games", "wins")

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import coaches, names, reports, teams
+from matchlens.operators import coaches, dashboard, names, reports, teams
 from matchlens.operators.matches import current_matches, filter_season, filter_side, team_matches
 from matchlens.plans import inputs
 from matchlens.session import new_work_path
+from matchlens.sources.match_csv import (
+    PORTUGUESE_COLUMNS,
+    conform_matches,
+    matches_from_csv,
+    read_matches_csv,
+    write_matches_csv,
+)
 
 
 # Team names and domains -------------------------------------------------------
@@ -39,6 +46,10 @@ def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.alias_conflicts(inputs.aliases(spark, data_dir))
 
 
+def name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.name_spelling_groups(inputs.team_rows(spark, data_dir))
+
+
 # Match views -------------------------------------------------------------------
 
 
@@ -95,6 +106,13 @@ def league_overview(spark: SparkSession, data_dir: str, season: int | None = Non
     return teams.league_overview(tm)
 
 
+def dashboard_all_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every dashboard ranking for every season and side, so that a page view only looks rows up."""
+    path = new_work_path(spark, "dashboard")
+    dashboard.rankings_by_choice(inputs.team_rows(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def goals_trend_all_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.goals_trend_all_teams(inputs.team_rows(spark, data_dir))
 
@@ -209,6 +227,10 @@ def team_coach_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaches.team_coach_splits(inputs.team_rows(spark, data_dir))
 
 
+def coach_report_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coaches.coach_report_omissions(inputs.team_rows(spark, data_dir))
+
+
 def coach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaches.coach_spells(inputs.team_rows(spark, data_dir))
 
@@ -239,8 +261,18 @@ def match_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     Exercises the CSV reader end to end: columns bound by name, integers
     cast from text, optional columns restored.
     """
-    from matchlens.sources.match_csv import conform_matches, read_matches_csv, write_matches_csv
-
     path = new_work_path(spark, "match-csv")
     write_matches_csv(current_matches(inputs.deliveries(spark, data_dir)), path, portuguese_names=True)
     return conform_matches(read_matches_csv(spark, path))
+
+
+def dashboard_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's rankings from a plain match CSV without match ids or delivery times.
+
+    The file is written from the current matches, values as delivered, under
+    the Portuguese column names.
+    """
+    path = new_work_path(spark, "plain-match-csv")
+    current = current_matches(inputs.deliveries(spark, data_dir))
+    write_matches_csv(current.select(*PORTUGUESE_COLUMNS.values()), path, portuguese_names=True)
+    return dashboard.dashboard(team_matches(matches_from_csv(spark, path, inputs.aliases(spark, data_dir))))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.operators.matches import clean_team_names, curated_matches
 from matchlens.sources.tables import MATCH_COLUMNS
 
 # Portuguese match-file column names, mapped to ours.
@@ -33,19 +34,25 @@ PORTUGUESE_COLUMNS = {
     "colocacao_visitante": "away_position",
 }
 
-REQUIRED = {"season", "match_round", "home_team", "away_team", "home_goals", "away_goals"}
+REQUIRED = {"season", "match_round", "match_date", "stadium", "home_team", "away_team", "home_goals", "away_goals"}
+# Quotes inside text are doubled, and white space, line breaks and backslashes are part of the text.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 INTEGERS = {"season", "match_round", "attendance", "home_goals", "away_goals", "home_position", "away_position"}
 
 
 def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed UTF-8 CSV match files as text columns (no type inference)."""
-    return (
-        spark.read.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Read headed UTF-8 CSV match files as text columns (no type inference).
+
+    Text may hold line breaks, so a file cannot be split and is read by one
+    task; deliver large tables as many files.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def conform_matches(frame: DataFrame) -> DataFrame:
@@ -79,6 +86,18 @@ def write_matches_csv(matches: DataFrame, path: str, portuguese_names: bool = Fa
     if portuguese_names:
         back = {v: k for k, v in PORTUGUESE_COLUMNS.items()}
         out = matches.select(*[F.col(c).alias(back.get(c, c)) for c in matches.columns])
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+
+
+def matches_from_csv(spark: SparkSession, path: str, aliases: DataFrame) -> DataFrame:
+    """The match table of headed CSV files, with canonical team names.
+
+    Files with match ids and delivery times may hold several versions of a
+    match, of which the latest counts.  In plain files without them every
+    record is one match, even when two records are equal.
+    """
+    raw = read_matches_csv(spark, path)
+    matches = conform_matches(raw)
+    if {"match_id", "updated_at"} <= set(raw.columns):
+        return curated_matches(matches, aliases)
+    return clean_team_names(matches, aliases)
