@@ -90,14 +90,41 @@ POISSON_SCHEMA = (
 )
 
 
-def _poisson_fit(pdf: pd.DataFrame, max_iter: int = 100, tol: float = 1e-10):
+def _has_maximum(scorer, conceder, at_home, goals, size: int) -> bool:
+    """Whether the Poisson likelihood of a table has exactly one finite maximum.
+
+    It has none when parameters can move for ever without lowering the
+    likelihood: the expected goals of every pairing that scored stay as they
+    are, and those of goalless pairings never rise.  Such a move assigns a
+    change to each team's attack and defence and to the home effect (which can
+    be scaled to -1, 0 or 1), so it solves a system of difference constraints.
+    Shortest paths over attacks and defences decide it: without a home effect
+    every node must reach every other, and with one a negative cycle must rule
+    the move out.
+    """
+    defence = size + conceder
+    scored = goals > 0
+    for home in (-1.0, 1.0):
+        shift = home * at_home
+        far = np.full((2 * size, 2 * size), np.inf)
+        np.fill_diagonal(far, 0.0)
+        np.minimum.at(far, (defence, scorer), -shift)
+        np.minimum.at(far, (scorer[scored], defence[scored]), shift[scored])
+        for via in range(2 * size):
+            # The lower bound keeps negative cycles from growing beyond what a float holds.
+            far = np.maximum(np.minimum(far, far[:, [via]] + far[[via], :]), -4.0 * size)
+        if np.isinf(far).any() or not (np.diag(far) < 0).any():
+            return False
+    return True
+
+
+def _poisson_fit(pdf: pd.DataFrame):
     """Maximum likelihood of the independent Poisson model for one table.
 
     Home goals ~ Poisson(exp(mu + home + attack_h - defence_a)), away goals
     ~ Poisson(exp(mu + attack_a - defence_h)), attack and defence summing to
-    zero.  Newton's method on the concave log-likelihood with step halving.
-    Returns None when the maximum is not attained (for example a team that
-    never scores or never concedes drives a parameter to infinity).
+    zero.  Newton's method on the concave log-likelihood with step halving,
+    until no step raises it.  Returns None when there is no single maximum.
     """
     teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
     size = len(teams)
@@ -132,7 +159,8 @@ def _poisson_fit(pdf: pd.DataFrame, max_iter: int = 100, tol: float = 1e-10):
     )
     y = np.concatenate([hg, ag])
     w = np.concatenate([n, n])
-    if y.sum() <= 0:
+    at_home = np.repeat([1.0, 0.0], len(n))
+    if not _has_maximum(np.concatenate([h, a]), np.concatenate([a, h]), at_home, y, size):
         return None
     beta = np.zeros(x.shape[1])
     beta[0] = np.log(y.sum() / w.sum())
@@ -142,29 +170,18 @@ def _poisson_fit(pdf: pd.DataFrame, max_iter: int = 100, tol: float = 1e-10):
         return float(np.sum(y * eta - w * np.exp(eta)))
 
     current = loglik(beta)
-    converged = False
-    for _ in range(max_iter):
-        mu_hat = w * np.exp(x @ beta)
-        grad = x.T @ (y - mu_hat)
-        hess = x.T @ (x * mu_hat[:, None])
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            return None
-        t = 1.0
-        while t > 1e-12:
-            candidate = beta + t * step
-            value = loglik(candidate)
-            if np.isfinite(value) and value >= current - 1e-12:
-                break
-            t /= 2.0
-        beta, previous, current = beta + t * step, current, loglik(beta + t * step)
-        if np.max(np.abs(grad)) < 1e-8 or abs(current - previous) < tol * (1 + abs(current)):
-            converged = np.max(np.abs(x.T @ (y - w * np.exp(x @ beta)))) < 1e-6
-            if converged:
-                break
-    if not converged or np.max(np.abs(beta)) > 30:
-        return None
+    while True:
+        expected = w * np.exp(x @ beta)
+        step = np.linalg.solve(x.T @ (x * expected[:, None]), x.T @ (y - expected))
+        size_of_step = 1.0
+        while size_of_step > 1e-12 and not loglik(beta + size_of_step * step) > current:
+            size_of_step /= 2.0
+        if size_of_step <= 1e-12:
+            # Rounding hides any further gain; the last full step still sharpens the parameters.
+            beta = beta + step
+            break
+        beta = beta + size_of_step * step
+        current = loglik(beta)
     attack = np.append(beta[2 : 2 + size - 1], -beta[2 : 2 + size - 1].sum())
     defence = np.append(beta[2 + size - 1 :], -beta[2 + size - 1 :].sum())
     return teams, attack, defence, float(beta[0]), float(beta[1])
@@ -172,13 +189,6 @@ def _poisson_fit(pdf: pd.DataFrame, max_iter: int = 100, tol: float = 1e-10):
 
 def _poisson_table(pdf: pd.DataFrame) -> pd.DataFrame:
     empty = pd.DataFrame(columns=["competition", "group_name", "season", "team", "attack", "defence", "mu", "home"])
-    # A team with no goals for, or none against, has no finite maximum.
-    goals_for = pd.concat([pdf.groupby("home_team")["hg"].sum(), pdf.groupby("away_team")["ag"].sum()]).groupby(level=0).sum()
-    goals_against = (
-        pd.concat([pdf.groupby("home_team")["ag"].sum(), pdf.groupby("away_team")["hg"].sum()]).groupby(level=0).sum()
-    )
-    if (goals_for <= 0).any() or (goals_against <= 0).any() or pdf["hg"].sum() <= 0 or pdf["ag"].sum() <= 0:
-        return empty
     fit = _poisson_fit(pdf)
     if fit is None:
         return empty

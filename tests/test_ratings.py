@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,34 @@ def test_poisson_leaves_out_tables_without_a_maximum(spark):
                      dt.datetime(2020, 1, i + 1)))
     frame = spark.createDataFrame(rows, MATCH_SCHEMA)
     assert ratings.poisson_team_strength(frame).count() == 0
+
+
+def _largest_exponent(table, ridge):
+    """Largest fitted log mean in absolute value, with a penalty of ``ridge`` on squared parameters."""
+    teams = sorted({t for row in table for t in row[:2]})
+    x, y = [], []
+    for home, away, home_goals, away_goals in table:
+        for scorer, conceder, at_home, goals in ((home, away, 1, home_goals), (away, home, 0, away_goals)):
+            x.append([1.0, at_home, *[t == scorer for t in teams], *[-(t == conceder) for t in teams]])
+            y.append(goals)
+    x, y = np.array(x, dtype=float), np.array(y, dtype=float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(200):
+        mean = np.exp(x @ beta)
+        step = np.linalg.solve(x.T @ (x * mean[:, None]) + ridge * np.eye(len(beta)), x.T @ (y - mean) - ridge * beta)
+        beta += step * min(1.0, 1.0 / np.abs(step).max())
+    return np.abs(x @ beta).max()
+
+
+def test_poisson_keeps_exactly_the_tables_with_a_maximum():
+    # Random invented tables of four teams that meet once.  Without a maximum, fitted means run away as the penalty shrinks.
+    rng = np.random.default_rng(5)
+    kept = 0
+    for _ in range(80):
+        table = [(h, a, *rng.poisson(1.0, 2)) for h, a in ["AB", "CA", "AD", "BC", "DB", "CD"]]
+        frame = pd.DataFrame([(h, a, 1, hg, ag) for h, a, hg, ag in table], columns=["home_team", "away_team", "n", "hg", "ag"])
+        runs_away = _largest_exponent(table, 1e-9) > _largest_exponent(table, 1e-6) + 1
+        fitted = ratings._poisson_fit(frame) is not None
+        assert fitted != runs_away, table
+        kept += fitted
+    assert 10 < kept < 70
