@@ -9,11 +9,13 @@ each match into one row per side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import match_result
 from matchlens.functions.text import strip_outer_whitespace
+from matchlens.sources.tables import MATCH_SCHEMA
 
 MATCH_FIELDS = [
     "match_id",
@@ -72,6 +74,45 @@ def current_matches(deliveries: DataFrame) -> DataFrame:
     )
 
 
+MERGE_BUCKETS = 64
+
+
+def read_merged_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The match table that ``merge_matches`` keeps at ``path``."""
+    return spark.read.schema(f"{MATCH_SCHEMA}, bucket int").parquet(path).drop("bucket")
+
+
+def merge_matches(deliveries: DataFrame, path: str) -> None:
+    """Merge deliveries into the table at ``path``, which holds the current version of each match.
+
+    The first merge creates the table.  A delivery replaces the stored version
+    only if it is newer, so merging in any order, in overlapping batches or
+    again gives the same table.  Rows are stored by a hash of ``match_id`` and
+    a merge reads and rewrites only the buckets that its deliveries fall into.
+    Spark swaps them in when the whole job has succeeded; only one merge at a time
+    may write a table.
+    """
+    spark = deliveries.sparkSession
+    bucket = F.pmod(F.xxhash64("match_id"), F.lit(MERGE_BUCKETS)).cast("int")
+    arrived = current_matches(deliveries).select(*MATCH_FIELDS, bucket.alias("bucket"))
+    try:
+        stored = spark.read.schema(f"{MATCH_SCHEMA}, bucket int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        merged = arrived
+    else:
+        touched = [r["bucket"] for r in deliveries.select(bucket.alias("bucket")).distinct().collect()]
+        merged = current_matches(stored.where(F.col("bucket").isin(touched)).unionByName(arrived))
+    (
+        merged.repartitionByRange("bucket", "match_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """Alias list reduced to one target per alias, so joins never multiply rows.
 

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import coaches, dashboard, names, reports, teams
-from matchlens.operators.matches import current_matches, filter_season, filter_side, team_matches
+from matchlens.operators.matches import (
+    current_matches,
+    filter_season,
+    filter_side,
+    merge_matches,
+    read_merged_matches,
+    team_matches,
+)
 from matchlens.plans import inputs
 from matchlens.session import new_work_path
 from matchlens.sources.match_csv import (
@@ -54,8 +61,10 @@ def name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the current version of each match, values as delivered."""
-    return current_matches(inputs.deliveries(spark, data_dir))
+    """Merge all deliveries into a fresh table of current matches, values as delivered."""
+    path = new_work_path(spark, "current-matches")
+    merge_matches(inputs.deliveries(spark, data_dir), path)
+    return read_merged_matches(spark, path)
 
 
 def curate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
