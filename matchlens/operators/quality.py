@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import has_outer_whitespace, strip_outer_whitespace
-from matchlens.operators.matches import alias_lookup, clean_name
+from matchlens.operators.matches import alias_lookup, clean_name, current_matches
+from matchlens.sources.feed_csv import TYPED_COLUMNS, parse_feed_lines
 
 
 def correction_log(deliveries: DataFrame) -> DataFrame:
@@ -148,6 +149,64 @@ def validate_match_rows(deliveries: DataFrame, aliases: DataFrame, competitions:
     return held.select("match_id", "updated_at", F.explode("rules").alias("rule"))
 
 
+def feed_reconciliation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every value of the valid feed lines that differs from the current match, as text.
+
+    Only columns that the file's header names are compared; empty text counts
+    as null.  ``outdated`` tells that an earlier delivery of the match had the
+    feed's value, so the feed is merely behind.  A match that was never
+    delivered gives one row with the field 'match_id'.
+    """
+    fields = [name for name, _ in TYPED_COLUMNS[3:]]
+
+    def text(column: str) -> F.Column:
+        return F.nullif(F.col(column).cast("string"), F.lit(""))
+
+    feed = parse_feed_lines(lines).where(F.col("reason").isNull())
+    current = current_matches(deliveries).select(
+        F.col("match_id").alias("_delivered"), *[text(c).alias(f"_match_{c}") for c in fields]
+    )
+    compared = [
+        F.when(
+            F.col("_delivered").isNotNull() & F.array_contains("header", c) & ~text(c).eqNullSafe(F.col(f"_match_{c}")),
+            F.struct(F.lit(c).alias("field"), text(c).alias("feed_value"), F.col(f"_match_{c}").alias("match_value")),
+        )
+        for c in fields
+    ]
+    unknown = F.when(
+        F.col("_delivered").isNull(),
+        F.struct(
+            F.lit("match_id").alias("field"),
+            text("match_id").alias("feed_value"),
+            F.lit(None).cast("string").alias("match_value"),
+        ),
+    )
+    differing = (
+        feed.join(current, F.col("match_id") == F.col("_delivered"), "left")
+        .select("file_name", "line_number", "match_id", F.explode(F.array_compact(F.array(unknown, *compared))).alias("d"))
+        .select("file_name", "line_number", "match_id", "d.*")
+    )
+    # A value that differs from the current one can only come from an earlier delivery.
+    values = F.array(*[F.struct(F.lit(c).alias("_field"), text(c).alias("_value")) for c in fields])
+    delivered = (
+        deliveries.select(F.col("match_id").alias("_id"), F.explode(values).alias("v")).select("_id", "v.*").distinct()
+    )
+    same = (
+        (F.col("match_id") == F.col("_id"))
+        & (F.col("field") == F.col("_field"))
+        & F.col("feed_value").eqNullSafe(F.col("_value"))
+    )
+    return differing.join(delivered, same, "left").select(
+        "file_name",
+        "line_number",
+        "match_id",
+        "field",
+        "feed_value",
+        "match_value",
+        F.col("_id").isNotNull().alias("outdated"),
+    )
+
+
 def attendance_outliers(matches: DataFrame, factor: float = 5.0, min_matches: int = 3) -> DataFrame:
     """Current matches whose crowd is implausibly large for their stadium.
 

@@ -111,6 +111,10 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_csv.quarantine_feed_lines(inputs.feed_lines(spark, data_dir))
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_reconciliation(inputs.feed_lines(spark, data_dir), inputs.deliveries(spark, data_dir))
+
+
 # Crests --------------------------------------------------------------------------------------
 
 
