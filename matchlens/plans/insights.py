@@ -104,7 +104,7 @@ def validate_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed, write the typed table and the quarantine, return the typed table."""
     folder = new_work_path(spark, "feed-ingest")
-    return feed_csv.write_feed_tables(inputs.feed_lines(spark, data_dir), f"{folder}/matches", f"{folder}/quarantine")
+    return feed_csv.write_feed_tables(inputs.feed_lines(spark, data_dir), folder)
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
