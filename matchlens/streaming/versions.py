@@ -1,99 +1,88 @@
-"""Current match versions as a stream of signed changes.
+"""Current match versions and running totals, kept batch by batch in plain tables.
+
+A batch of deliveries is compared with the stored current versions of its own
+matches.  Where a delivery is newer, the old version leaves with ``sign = -1``
+and the new one enters with ``sign = +1``; repeats and stale deliveries change
+nothing.  Summing any measure weighted by ``sign`` therefore gives that measure
+over the current versions only.
+
+Each batch adds one ``epoch=<id>`` folder of new versions and one of changed
+totals.  It reads only the folders of earlier epochs and overwrites its own, so
+a batch that is replayed after a failure gives the same tables.  Every
+``WHOLE``-th epoch repeats all that still counts, and older folders are not read
+again.
+"""
 
-Deliveries arrive as a stream in any batch sizes.  A stateful operator keyed
-by ``match_id`` keeps the current version of each match in Spark's state
-store (checkpointed with the query, partitioned by key, spilled to RocksDB
-when configured) and emits, whenever a delivery supersedes it:
+from __future__ import annotations
 
-* the previous current version with ``sign = -1`` (a retraction), and
-* the new version with ``sign = +1``.
+from collections.abc import Callable
 
-A repeated delivery or one older than the stored version emits nothing.
-Summing any additive measure of the emitted rows, weighted by ``sign``,
-therefore gives that measure over the current versions only -- the basis of
-every incremental job in this package.
-"""
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from __future__ import annotations
+from matchlens.operators.matches import current_matches
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from matchlens.sources.tables import MATCH_COLUMNS
-from matchlens.session import ship_code
-
-_TYPES = {
-    "bigint": LongType(),
-    "string": StringType(),
-    "int": IntegerType(),
-    "date": DateType(),
-    "timestamp": TimestampType(),
-}
-
-MATCH_STRUCT = StructType([StructField(n, _TYPES[t]) for n, t in MATCH_COLUMNS])
-CHANGE_STRUCT = StructType(list(MATCH_STRUCT.fields) + [StructField("sign", IntegerType())])
-# The state is the current version itself, minus the key.
-STATE_STRUCT = StructType([f for f in MATCH_STRUCT.fields if f.name != "match_id"])
-FIELDS = [n for n, _ in MATCH_COLUMNS]
-STATE_FIELDS = [f.name for f in STATE_STRUCT.fields]
-STATE_UPDATED_AT = STATE_FIELDS.index("updated_at")
-
-
-INTEGER_FIELDS = {f.name for f in STATE_STRUCT.fields if isinstance(f.dataType, (IntegerType, LongType))}
-
-
-def _stored_value(name: str, value):
-    """A cell as the state keeps it.
-
-    Pandas holds an integer column with a missing value as floats, and an
-    integer state field given a float would be stored as null.
+WHOLE = 50
+
+
+def version_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a batch of deliveries changes in the stored versions: their columns and ``sign``.
+
+    ``stored`` may hold several versions of a match; the latest counts.
     """
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    return int(value) if name in INTEGER_FIELDS else value
-
-
-def _track_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = state.get if state.exists else None
-    best = None
-    best_at = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = int(pdf["updated_at"].values.argmax())
-        at = pdf["updated_at"].iat[i]
-        if best is None or at > best_at:
-            best, best_at = pdf.iloc[i], at
-    if best is None:
-        return
-    if current is not None and pd.Timestamp(best_at) <= pd.Timestamp(current[STATE_UPDATED_AT]):
-        return
-    new = tuple(_stored_value(n, best[n]) for n in STATE_FIELDS)
-    rows = [(key[0], *current, -1)] if current is not None else []
-    rows.append((key[0], *new, 1))
-    state.update(new)
-    yield pd.DataFrame.from_records(rows, columns=FIELDS + ["sign"])
-
-
-def version_changes(deliveries: DataFrame) -> DataFrame:
-    """Signed version changes (-1 retraction, +1 new current) of a delivery stream."""
-    ship_code(deliveries.sparkSession)
-    return deliveries.groupBy("match_id").applyInPandasWithState(
-        _track_versions,
-        outputStructType=CHANGE_STRUCT,
-        stateStructType=STATE_STRUCT,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    arrived = current_matches(deliveries)
+    ids = arrived.select(F.col("match_id").alias("arrived_id"))
+    known = current_matches(stored.join(ids, F.col("match_id").eqNullSafe(F.col("arrived_id")), "left_semi"))
+    before = known.select(F.col("match_id").alias("known_id"), F.col("updated_at").alias("known_at"))
+    newer = (
+        arrived.join(before, F.col("match_id").eqNullSafe(F.col("known_id")), "left")
+        .where(F.col("known_at").isNull() | (F.col("updated_at") > F.col("known_at")))
+        .select(arrived.columns)
     )
+    replaced = newer.select(F.col("match_id").alias("new_id"))
+    gone = known.join(replaced, F.col("match_id").eqNullSafe(F.col("new_id")), "left_semi")
+    return newer.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1)))
+
+
+def _epochs(spark: SparkSession, path: str, last: int) -> DataFrame:
+    """All that counts in the folders up to epoch ``last``."""
+    return spark.read.parquet(path).where(F.col("epoch").between(last // WHOLE * WHOLE, last)).drop("epoch")
+
+
+def _summed(totals: DataFrame, keys: list[str]) -> DataFrame:
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals.columns if c not in keys])
+
+
+def totals_updater(
+    columns: list[str], keys: list[str], count: Callable[[DataFrame], DataFrame], out_dir: str
+) -> Callable[[DataFrame, int], None]:
+    """A sink that keeps running totals per ``keys`` over current matches in ``out_dir``.
+
+    ``count`` turns signed match rows with ``columns`` into changes of the
+    totals: the keys and integer sums.
+    """
+    versions, totals = f"{out_dir.rstrip('/')}/versions", f"{out_dir.rstrip('/')}/totals"
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        arrived = batch.select("match_id", "updated_at", *columns)
+        stored = _epochs(spark, versions, epoch - 1) if epoch else arrived.limit(0)
+        changes = version_changes(arrived, stored).persist()
+        try:
+            current, changed = changes.where("sign = 1").drop("sign"), count(changes)
+            if epoch and epoch % WHOLE == 0:
+                current = current_matches(stored.unionByName(current))
+                changed = _summed(_epochs(spark, totals, epoch - 1).unionByName(changed), keys)
+            current.write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
+            changed.write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
+        finally:
+            changes.unpersist()
+
+    return update
+
+
+def read_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The running totals as the last finished batch left them."""
+    path = f"{out_dir.rstrip('/')}/totals"
+    last = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+    return _summed(_epochs(spark, path, last or 0), keys)

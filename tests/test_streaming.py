@@ -163,3 +163,16 @@ def test_feed_file_stream(spark, folders):
     )
     want = feed_csv.ingest_feed_csv(batch_lines)
     assert rows(typed, want.columns) == rows(want, want.columns)
+
+
+def test_totals_stay_right_when_epochs_are_gathered_or_replayed(spark, folders, monkeypatch):
+    from matchlens.streaming import versions
+
+    monkeypatch.setattr(versions, "WHOLE", 2)
+    count = lambda changes: changes.groupBy("season").agg(F.sum("sign").alias("matches"), F.sum(F.col("sign") * F.col("home_goals")).alias("goals"))
+    update = versions.totals_updater(["season", "home_goals"], ["season"], count, folders[0])
+    for epoch in range(6):
+        batch = spark.createDataFrame([delivery(1, epoch, "Alfa", "Beta", epoch, 0), delivery(10 + epoch, 1, "Gama", "Beta", 1, 0)], MATCH_SCHEMA)
+        for _ in range(2):
+            update(batch, epoch)
+        assert rows(versions.read_totals(spark, folders[0], ["season"]), ["matches", "goals"]) == [(epoch + 2, 2 * epoch + 1)]
