@@ -1,29 +1,27 @@
 """Team crests: file names to teams, pixels on white, inline PNG catalog, coverage.
 
-Decoding and encoding are the only Python work on executors: one
-Arrow-batched function per image column, applied after the joins have cut
-the files down to the ones needed.
+Decoding and encoding are the only Python work on executors: one pass over
+Arrow batches of files, after a join has cut them down to the ones needed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from struct import error as struct_error
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from matchlens.functions.png import NotAPng, decode_rgb_on_white, encode_rgb_png
 from matchlens.session import ship_code
 
-PIXELS_TYPE = StructType(
-    [
-        StructField("width", IntegerType()),
-        StructField("height", IntegerType()),
-        StructField("rgb", ArrayType(IntegerType())),
-    ]
-)
+
+def crest_name() -> Column:
+    """The name that the ``path`` of a crest file spells."""
+    segment = F.regexp_extract("path", r"([^/]*)$", 1)
+    stem = F.regexp_replace(segment, r"\.png$", "")
+    return F.coalesce(F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))), stem)
 
 
 def crest_file_teams(crest_files: DataFrame) -> DataFrame:
@@ -32,49 +30,30 @@ def crest_file_teams(crest_files: DataFrame) -> DataFrame:
     The last path segment loses its '.png' ending and is percent-decoded as
     UTF-8; a '+' stays a plus.  No trimming or alias mapping is applied.
     """
-    segment = F.regexp_extract("path", r"([^/]*)$", 1)
-    stem = F.regexp_replace(segment, r"\.png$", "")
-    decoded = F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
-    return crest_files.select("path", F.coalesce(decoded, stem).alias("name"))
-
-
-@F.pandas_udf(PIXELS_TYPE)
-def _decode(content: pd.Series) -> pd.DataFrame:
-    widths, heights, values = [], [], []
-    for data in content:
-        try:
-            w, h, rgb = decode_rgb_on_white(data)
-        except (NotAPng, ValueError, IndexError, struct_error):
-            w, h, rgb = None, None, None
-        widths.append(w)
-        heights.append(h)
-        values.append(rgb)
-    return pd.DataFrame({"width": widths, "height": heights, "rgb": values})
-
+    return crest_files.select("path", crest_name().alias("name"))
 
-@F.pandas_udf(BinaryType())
-def _encode(width: pd.Series, height: pd.Series, rgb: pd.Series) -> pd.Series:
-    return pd.Series([encode_rgb_png(int(w), int(h), list(v)) for w, h, v in zip(width, height, rgb)])
 
-
-def decoded_crests(crest_files: DataFrame) -> DataFrame:
-    """Each crest file with its decoded pixels (``px`` is null for unreadable files)."""
-    ship_code(crest_files.sparkSession)
-    return crest_files.withColumn("px", _decode(F.col("content")))
+def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace ``content`` by width, height and rgb, all null for an unreadable file."""
+    for files in batches:
+        pixels = []
+        for data in files.pop("content"):
+            try:
+                pixels.append(decode_rgb_on_white(data))
+            except (NotAPng, TypeError, ValueError, IndexError, struct_error):
+                pixels.append((None, None, None))
+        yield files.assign(**{name: pd.Series(values, files.index, object) for name, values in zip(("width", "height", "rgb"), zip(*pixels))})
 
 
 def crest_pixels(crest_files: DataFrame) -> DataFrame:
     """Readable crest files as RGB pixels flattened onto white."""
-    return (
-        decoded_crests(crest_files.select("path", "content"))
-        .where(F.col("px.width").isNotNull())
-        .select("path", F.col("px.width").alias("width"), F.col("px.height").alias("height"), F.col("px.rgb").alias("rgb"))
-    )
+    ship_code(crest_files.sparkSession)
 
+    def readable(batches):
+        for files in _decoded(b for b in batches if len(b)):
+            yield files[files["width"].notna()]
 
-def _readable_named(crest_files: DataFrame) -> DataFrame:
-    named = crest_file_teams(crest_files).join(crest_files.select("path", "content"), "path")
-    return decoded_crests(named).select("path", "name", F.col("px.width").isNotNull().alias("readable"), "px")
+    return crest_files.select("path", "content").mapInPandas(readable, "path string, width int, height int, rgb array<int>")
 
 
 def crest_catalog(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
@@ -84,24 +63,37 @@ def crest_catalog(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
     teams are decoded; when several readable files spell one team the one
     with the least path is used.
     """
-    named = crest_file_teams(crest_files)
-    wanted = named.join(teams.select(F.col("team").alias("name")).distinct(), "name", "left_semi")
-    with_content = wanted.join(crest_files.select("path", "content"), "path")
-    decoded = decoded_crests(with_content).where(F.col("px.width").isNotNull())
-    chosen = decoded.groupBy(F.col("name").alias("team")).agg(F.min_by("px", "path").alias("px"))
-    png = _encode(F.col("px.width"), F.col("px.height"), F.col("px.rgb"))
-    uri = F.concat(F.lit("data:image/png;base64,"), F.regexp_replace(F.base64(png), r"[\r\n]", ""))
+    ship_code(crest_files.sparkSession)
+
+    def encoded(batches):
+        for files in _decoded(b for b in batches if len(b)):
+            files = files[files["width"].notna()]
+            png = [encode_rgb_png(*x) for x in zip(files["width"], files["height"], files["rgb"])]
+            yield files[["team", "path"]].assign(png=pd.Series(png, files.index, object))
+
+    named = crest_files.select(crest_name().alias("team"), "path", "content")
+    wanted = named.join(teams.select("team").distinct(), "team", "left_semi")
+    images = wanted.mapInPandas(encoded, "team string, path string, png binary")
+    chosen = images.groupBy("team").agg(F.min_by("png", "path").alias("png"))
+    uri = F.concat(F.lit("data:image/png;base64,"), F.regexp_replace(F.base64("png"), r"[\r\n]", ""))
     return chosen.select("team", uri.alias("data_uri")).orderBy("team")
 
 
 def crest_coverage(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
     """Teams without a readable crest, readable crests without a team, unreadable files."""
-    files = _readable_named(crest_files)
-    team_names = teams.select(F.col("team").alias("name")).distinct()
-    readable = files.where(F.col("readable")).select("name").distinct()
-    without_crest = team_names.join(readable, "name", "left_anti").select(
-        F.lit("team_without_crest").alias("kind"), "name"
+    ship_code(crest_files.sparkSession)
+
+    def checked(batches):
+        for files in _decoded(b for b in batches if len(b)):
+            yield pd.DataFrame({"name": files["name"], "readable": files["width"].notna()})
+
+    files = crest_files.select(crest_name().alias("name"), "content").mapInPandas(checked, "name string, readable boolean")
+    names = files.groupBy("name").agg(F.max("readable").alias("readable"), F.max(~F.col("readable")).alias("unreadable"))
+    known = teams.select(F.col("team").alias("name")).distinct().withColumn("team", F.lit(True))
+    both = names.join(known, "name", "full").na.fill(False, ["readable", "unreadable", "team"])
+    kinds = F.array(
+        F.when(F.col("team") & ~F.col("readable"), F.lit("team_without_crest")),
+        F.when(F.col("readable") & ~F.col("team"), F.lit("file_without_team")),
+        F.when(F.col("unreadable"), F.lit("unreadable_file")),
     )
-    without_team = readable.join(team_names, "name", "left_anti").select(F.lit("file_without_team").alias("kind"), "name")
-    unreadable = files.where(~F.col("readable")).select(F.lit("unreadable_file").alias("kind"), "name").distinct()
-    return without_crest.unionByName(without_team).unionByName(unreadable)
+    return both.select(F.explode(F.array_compact(kinds)).alias("kind"), "name")
