@@ -202,8 +202,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     side = lambda x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
     apart = pairs.where("not hub").join(side("a"), "a", "left").join(side("b"), "b", "left")
     apart = apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    equal = usable.join(classes.select("set_a", "set_b", F.col("doc_id").alias("first_id")), ["set_a", "set_b"])
     more = confirmed(apart, texts, words, percent)
+    # Stored first, so that Spark can split the join where one set has very many copies.
+    firsts = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    equal = usable.join(firsts, ["set_a", "set_b"])
     first = equal.groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("first_id").alias("last_id"))
     # A doc_id with several texts joins their groups.
     joined = first.where("first_id < last_id").select(F.col("first_id").alias("a"), F.col("last_id").alias("b"))
