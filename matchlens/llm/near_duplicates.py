@@ -5,6 +5,9 @@ order share a prefix, the longer the more alike they are, so no fixed number of
 region of equal prefixes every member is also compared with the one that is most typical of the region, which finds the
 original that many copies go back to.  The number of candidates grows with the documents, not with the pairs in a group.
 Every candidate link is confirmed on the full sets.
+
+The forest joins most groups but can miss a link, above all among texts that share much of their content.  Texts that
+it leaves apart therefore also meet in their rarest shingles, of which any two linked texts have one in common.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.flat_text import LOWER, distinct_spans, flat, hashes, mix, slices, word_spans
-from matchlens.session import shared_dir, ship_code
+from matchlens.llm.hash_arrays import Table, Tally, block_schema, blocks, build, shard_count, shard_of, summed
+from matchlens.session import new_work_path, ship_code
 
 HASHES = 64
 TREES = 12
 DEPTH = 6
 SHARED = 2
 MARGIN = 0.2
+COUNTS = [np.uint32, np.uint32]
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +145,66 @@ def candidates(sets: DataFrame, least: float) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.max("hub").alias("hub"))
 
 
+def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as far as several texts hold them: (doc_id, key, size, left).
+
+    Every text puts its ``size`` shingles in the same order, by the number of texts that hold them.  ``left`` counts
+    those from this one on.  Two texts share no more than that from their first common shingle on, so linked texts
+    have one in common where ``left`` is at least ``percent`` of ``size``.
+    """
+    shards, folder = shard_count(docs), new_work_path(docs.sparkSession, "shingles")
+
+    def count(batches):
+        tally = Tally()
+        for _, data, bounds in slices(batches):
+            _, key = shingle_sets(data, bounds, words)
+            if tally.add(key, np.ones(len(key), np.int64)):
+                key, counts = tally.take()
+                yield from blocks(shard_of(key, shards), key.astype(np.uint32), counts.astype(np.uint32))
+        key, counts = tally.take()
+        yield from blocks(shard_of(key, shards), key.astype(np.uint32), counts.astype(np.uint32))
+
+    def store(shard, key, counts):
+        key, counts = summed(key, counts)
+        return [key[counts > 1], counts[counts > 1].astype(np.uint32)], []
+
+    stored = build(docs.select("text").mapInArrow(count, block_schema(2)), folder, COUNTS, store)
+    present = frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect())
+
+    def choose(batches):
+        table = Table(folder, present, COUNTS)
+        for rows, data, bounds in slices(batches):
+            row, key = shingle_sets(data, bounds, words)
+            several, _, (texts,) = table.find(shard_of(key, shards), key.astype(np.uint32))
+            order = np.lexsort((key, texts, row))
+            sizes = np.bincount(row, minlength=rows.num_rows)
+            size, left = sizes[row], np.cumsum(sizes)[row] - np.arange(len(row))
+            at = np.flatnonzero(several[order] & (100 * left >= percent * size))
+            columns = [rows.column("doc_id").take(pa.array(row[at])), *(pa.array(x) for x in (key[order][at].view(np.int64), size[at], left[at]))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "size", "left"])
+
+    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, key long, size long, left long")
+
+
+def pairs_apart(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts with different roots that meet in a rare shingle and can be linked: (a, b).
+
+    Texts of the most frequent root of a shingle are only paired with those of other roots, so a large group that is
+    joined already costs no more than its size.
+    """
+    placed = rare.join(roots, rare["doc_id"] == roots["node"], "left").select(rare["*"], F.coalesce("root", "doc_id").alias("root")).checkpoint()
+    main = placed.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    placed = placed.join(main.where("roots > 1").checkpoint(), "key").withColumn("other", F.col("root") != F.col("main")).checkpoint()
+    # The smaller text of a linked pair has enough left for a partner of its own size.
+    one = placed.where(F.col("left") * (100 + percent) >= 2 * percent * F.col("size"))
+    one = one.select("key", F.col("other").alias("side"), *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "left")))
+    sides = F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    two = placed.select("key", F.explode(sides).alias("side"), "doc_id", "root", "size", "left")
+    enough = F.least("left", "left_1") * (100 + percent) >= percent * (F.col("size") + F.col("size_1"))
+    met = one.join(two, ["key", "side"]).where((F.col("root") != F.col("root_1")) & enough)
+    return met.select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
 
@@ -188,13 +253,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     count as one document.  A row without a doc_id is linked with nothing, has no component_id and is kept.
     """
     ship_code(docs.sparkSession)
-    shared_dir(docs.sparkSession)
     least = percent / 100 - MARGIN
     signed = signatures(docs, words).checkpoint()
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
     pairs = candidates(classes, least).checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rare = rare_shingles(docs.where("doc_id is not null"), words, percent).join(classes.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    met = rare.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key").checkpoint()
+    rare = rare.join(met, "key", "left_semi").checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(rare.select("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").checkpoint()
     links = confirmed(pairs.where("hub"), texts, words, percent).checkpoint()
     roots = components(links)
@@ -203,13 +270,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     apart = pairs.where("not hub").join(side("a"), "a", "left").join(side("b"), "b", "left")
     apart = apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     more = confirmed(apart, texts, words, percent)
+    roots = components(links.union(more))
+    more = confirmed(pairs_apart(rare, roots, percent), texts, words, percent)
     # Stored first, so that Spark can split the join where one set has very many copies.
     firsts = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")).checkpoint()
     equal = usable.join(firsts, ["set_a", "set_b"])
     first = equal.groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("first_id").alias("last_id"))
     # A doc_id with several texts joins their groups.
     joined = first.where("first_id < last_id").select(F.col("first_id").alias("a"), F.col("last_id").alias("b"))
-    roots = components(links.union(more).union(joined))
+    roots = components(roots.toDF("a", "b").union(more).union(joined))
     placed = first.join(roots, first["first_id"] == roots["node"], "left").select("doc_id", F.coalesce("root", "first_id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles").join(placed, "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")

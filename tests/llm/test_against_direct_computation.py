@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -94,6 +95,31 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {r.doc_id: r.component_id for r in got} == root
 
 
+def test_near_duplicates_within_a_template(spark):
+    """Made-up letters share all but ten words, and each has one partner that is nearly the same."""
+    pick = random.Random(8)
+    prose = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    template, texts = prose(290), []
+    for _ in range(300):
+        letter = template + prose(10)
+        changed = letter.copy()
+        changed[pick.randrange(290)] = "changed"
+        texts += [letter, changed]
+    pick.shuffle(texts)
+    sets = [set(zip(t, t[1:], t[2:])) for t in texts]
+    root = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            same = len(sets[a] & sets[b])
+            if 100 * same >= 95 * (len(sets[a]) + len(sets[b]) - same) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, 3, 95).collect()
+    assert len(set(root)) == 300
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(docs):
     model = language_model.fit(docs)
     scorer = model.scorer()
