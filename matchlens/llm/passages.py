@@ -26,6 +26,7 @@ from matchlens.session import new_work_path, ship_code
 SLICE = 1 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = 2**63 - 1
+GATHERED = 1 << 20
 
 
 class Windows:
@@ -100,6 +101,32 @@ class Runs:
         return starts, np.repeat(self.row[chosen], sizes), mix(self.windows.at(starts, self.length)) if len(starts) else np.zeros(0, np.uint64)
 
 
+def _outer(digit: np.ndarray, key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the rows that agree in digit and key, those with the smallest and the largest doc_id."""
+    order = np.lexsort((doc, key))
+    digit, key, doc = digit[order], key[order], doc[order]
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (key[1:] != key[:-1]) | (digit[1:] != digit[:-1])
+    keep = new[:-1] | new[1:]
+    return digit[keep], key[keep], doc[keep]
+
+
+def _gathered(found):
+    """Join the (digit, key, doc_id) arrays of a task, so that a text in very many documents leaves it as two rows."""
+    parts, size = [], 0
+    for columns in found:
+        parts.append(columns)
+        size += len(columns[0])
+        if size > GATHERED:
+            parts = [_outer(*map(np.concatenate, zip(*parts)))]
+            size = len(parts[0][0])
+            if size > GATHERED // 2:
+                yield parts.pop()
+                size = 0
+    if parts:
+        yield _outer(*map(np.concatenate, zip(*parts)))
+
+
 def _run_classes(shard: int, digit: np.ndarray, text: np.ndarray, doc: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
     """For each run text that matters: the smallest doc_id, and whether its windows must be compared one by one."""
     order = np.lexsort((doc, text, digit))
@@ -143,22 +170,29 @@ class RepeatFinder:
         shards, length, part, folder = self.shards, length, self.part, self.folder
         rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text")
 
-        def runs(batches):
+        def each_run(batches):
             for chunk, data, bounds in slices(batches, limit=SLICE):
                 found, doc = Runs(data, bounds, length, part), chunk.column("doc_id").to_numpy()
-                yield from blocks(shard_of(found.digit, shards), found.digit.astype(np.uint32), found.text, doc[found.row])
+                yield found.digit, found.text, doc[found.row]
+
+        def runs(batches):
+            for digit, text, doc in _gathered(each_run(batches)):
+                yield from blocks(shard_of(digit, shards), digit.astype(np.uint32), text, doc)
 
         stored = build(rows.mapInArrow(runs, block_schema(3)), f"{folder}/runs", [np.uint32, np.uint64, np.int64], _run_classes)
         present = frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect())
 
-        def windows(batches):
+        def each_window(batches):
             table, _ = _tables(folder, (present, frozenset()))
             for chunk, data, bounds in slices(batches, limit=SLICE):
                 found, doc = Runs(data, bounds, length, part), chunk.column("doc_id").to_numpy()
                 known, _, (low, mixed) = table.find(shard_of(found.digit, shards), found.text)
                 _, row, key = found.single(np.flatnonzero(known & (mixed > 0) & (low == doc[found.row])))
-                pairs = np.unique(np.stack([key, doc[row].astype(np.uint64)], 1), axis=0) if len(key) else np.zeros((0, 2), np.uint64)
-                yield from blocks(shard_of(pairs[:, 0], shards), pairs[:, 0], pairs[:, 1].astype(np.int64))
+                yield key, key, doc[row]
+
+        def windows(batches):
+            for _, key, doc in _gathered(each_window(batches)):
+                yield from blocks(shard_of(key, shards), key, doc)
 
         stored = build(rows.mapInArrow(windows, block_schema(2)), f"{folder}/windows", [np.uint64, np.int64], _first_documents)
         self.present = (present, frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect()))

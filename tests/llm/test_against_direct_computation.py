@@ -83,6 +83,22 @@ def test_repeated_passages(docs, rows):
         assert (got[i].n_removed, got[i].kept_sha256) == (gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_common_passage_leaves_each_task_once(spark, monkeypatch):
+    """A made-up passage that all documents hold is not sent to its shard once for each of them."""
+    sent, build = [], passages.build
+
+    def counted(rows, *rest):
+        sent.append(sum(len(r.c1) // 8 for r in rows.select("c1").collect()))
+        return build(rows, *rest)
+
+    monkeypatch.setattr(passages, "build", counted)
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, text) for i in range(400)], "doc_id long, text string").repartition(2)
+    got = passages.repeated_passages(docs).collect()
+    assert sum(r.n_removed == r.n_bytes for r in got) == 399
+    assert sent[0] <= 2 * 2 * len(text)
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {i: set(zip(w, w[1:], w[2:])) or {tuple(w)} for i, t in rows if (w := WORD.findall((t or "").lower()))}
     root = {i: i for i, _ in rows}
