@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import byte_bpe, language_model, near_duplicates, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search
+from matchlens.llm import byte_bpe, decontamination, language_model, near_duplicates, packing, passages, quality_classifier, quality_rules, secret_scan, token_files, vector_search, whitening
 from matchlens.sources.tables import table_path
 
 
@@ -75,3 +75,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_by_three_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share 85 of 100 shingles of three words."""
     return near_duplicates.near_duplicate_groups(documents(spark, data_dir), words=3, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, in 64ths."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return whitening.whiten_vectors(whitening.integer_vectors(vectors))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words inside passages of ten words that benchmark items hold."""
+    found = decontamination.benchmark_passages(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
