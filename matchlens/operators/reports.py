@@ -45,19 +45,17 @@ def result_reports(tm: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_result_reports(tm: DataFrame, folder: str) -> DataFrame:
-    """Write the three result reports as CSV folders under ``folder``.
+    """Write the three result reports as CSV folders ``<folder>/<report>``.
 
-    Returns one row per report with its folder and the number of data rows
-    read back from the written files, which checks the round trip.
+    The split reports leave cells of zero empty, as people read them for what
+    happened where; the coach totals hold every number.  Returns one row per
+    report with the number of data rows read back from the written files,
+    which checks the round trip.
     """
     spark = tm.sparkSession
-    summaries = None
+    written = []
     for name, frame in result_reports(tm).items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_report(frame, path)
-        back = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
-        summary = back.agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("report"), F.lit(path).alias("path"), F.col("rows").cast("bigint")
-        )
-        summaries = summary if summaries is None else summaries.unionByName(summary)
-    return summaries
+        write_report(frame, path, zero_as_empty=name.endswith("_splits"))
+        written.append((name, spark.read.option("header", True).csv(path).count()))
+    return spark.createDataFrame(written, "report string, rows bigint")

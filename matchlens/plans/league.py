@@ -15,10 +15,10 @@ from matchlens.operators.matches import (
     current_matches,
     filter_season,
     filter_side,
-    merge_matches,
-    read_merged_matches,
     team_matches,
+    write_curated_matches,
 )
+from matchlens.operators.merged_table import merge_matches, read_merged_matches
 from matchlens.plans import inputs
 from matchlens.session import new_work_path
 from matchlens.sources.match_csv import (
@@ -69,8 +69,6 @@ def upsert_current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean match table partitioned by season and read it back."""
-    from matchlens.operators.matches import write_curated_matches
-
     path = new_work_path(spark, "curated-matches")
     return write_curated_matches(inputs.deliveries(spark, data_dir), inputs.aliases(spark, data_dir), path)
 
@@ -256,9 +254,12 @@ def team_season_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_result_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three result reports under a fresh folder of the shared work area."""
+    """Write the three result reports under a fresh folder of the shared work area.
+
+    The reports share one stored table of clean matches.
+    """
     folder = new_work_path(spark, "result-reports")
-    return reports.write_result_reports(inputs.team_rows(spark, data_dir), folder)
+    return reports.write_result_reports(team_matches(curate_matches(spark, data_dir)), folder)
 
 
 # CSV files -----------------------------------------------------------------------------
