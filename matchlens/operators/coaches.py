@@ -208,6 +208,29 @@ def coach_spells(tm: DataFrame) -> DataFrame:
     ).select("team", "coach", "first_date", "last_date", "games", "wins", "draws", "losses")
 
 
+def coach_double_duty(tm: DataFrame) -> DataFrame:
+    """Coach names in charge of two clubs on the same days: usually two people, whose records are counted as one.
+
+    One row per coach and pair of clubs with the first, last and number of days that spells at both cover.  Spells are cut
+    at the turn of each year, so that only spells of one name and year are compared, and no day counts twice.
+    """
+    spells = coach_spells(tm).select("coach", "team", "first_date", "last_date")
+    # Spells of one coach at one club touch if two matches were played on a day; they are joined into one.
+    before = Window.partitionBy("coach", "team").orderBy("first_date", "last_date").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.col("first_date") > F.max("last_date").over(before), F.lit(True)).cast("int")
+    run = F.sum("starts").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = spells.withColumn("starts", starts).withColumn("run", run).groupBy("coach", "team", "run").agg(F.min("first_date").alias("a"), F.max("last_date").alias("b"))
+    years = joined.withColumn("year", F.explode(F.sequence(F.year("a"), F.year("b"))))
+    pieces = years.select(
+        "coach", "year", "team", F.greatest("a", F.make_date("year", F.lit(1), F.lit(1))).alias("a"), F.least("b", F.make_date("year", F.lit(12), F.lit(31))).alias("b")
+    )
+    other = pieces.select("coach", "year", F.col("team").alias("team_b"), F.col("a").alias("c"), F.col("b").alias("d"))
+    both = pieces.join(other, ["coach", "year"]).where((F.col("team") < F.col("team_b")) & (F.col("a") <= F.col("d")) & (F.col("c") <= F.col("b")))
+    shared = both.select("coach", F.col("team").alias("team_a"), "team_b", F.greatest("a", "c").alias("first_day"), F.least("b", "d").alias("last_day"))
+    days = F.sum(F.datediff("last_day", "first_day") + 1).cast("bigint")
+    return shared.groupBy("coach", "team_a", "team_b").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), days.alias("days"))
+
+
 def coach_change_effect(tm: DataFrame, window_games: int = 5) -> DataFrame:
     """Points per game just before and just after each in-season coach change.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import coaches, dashboard, names, reports, teams
+from matchlens.operators import coach_strength as strength
+from matchlens.operators import coaches, dashboard, name_suggestions, names, reports, teams
 from matchlens.operators.matches import (
     current_matches,
     filter_season,
@@ -57,6 +58,10 @@ def name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_spelling_groups(inputs.team_rows(spark, data_dir))
 
 
+def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return name_suggestions.unknown_name_suggestions(inputs.deliveries(spark, data_dir), inputs.aliases(spark, data_dir))
+
+
 # Match views -------------------------------------------------------------------
 
 
@@ -246,6 +251,14 @@ def coach_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaches.coach_change_effect(inputs.team_rows(spark, data_dir))
 
 
+def coach_double_duty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coaches.coach_double_duty(inputs.team_rows(spark, data_dir))
+
+
+def coach_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strength.coach_strength(inputs.matches(spark, data_dir))
+
+
 # Reports --------------------------------------------------------------------------
 
 

@@ -52,6 +52,19 @@ CREST_COLUMNS = [
     ("content", "binary"),
 ]
 
+PYRAMID_COLUMNS = [
+    ("match_id", "bigint"),
+    ("country", "string"),
+    ("tier", "int"),
+    ("season", "int"),
+    ("match_round", "int"),
+    ("match_date", "date"),
+    ("home_team", "string"),
+    ("away_team", "string"),
+    ("home_goals", "int"),
+    ("away_goals", "int"),
+]
+
 FEED_LINE_COLUMNS = [("file_name", "string"), ("line_number", "int"), ("line", "string")]
 
 
@@ -96,6 +109,11 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "match_feed_lines", FEED_LINE_COLUMNS)
 
 
+def read_pyramid_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of countries whose divisions exchange teams after every season."""
+    return _read(spark, data_dir, "pyramid_results", PYRAMID_COLUMNS)
+
+
 def read_crest_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Crest PNG files of a folder (recursively) with the same columns as ``crest_files``.
 

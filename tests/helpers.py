@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["match_results", "team_aliases", "competitions", "crest_files", "match_feed_lines"]
+TABLES = ["match_results", "team_aliases", "competitions", "crest_files", "match_feed_lines", "pyramid_results"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
