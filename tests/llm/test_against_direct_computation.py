@@ -171,6 +171,17 @@ def test_vector_search_with_ties_and_odd_rows(spark):
     assert sorted(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("large", [4e7, 3e6])
+def test_vector_search_with_large_components(spark, large):
+    """Scores beyond 2 ** 53 stay exact: neighbours differ by the smallest step."""
+    rng = np.random.default_rng(7)
+    rows = [(i, [large if i % 3 else -large, *map(float, rng.integers(-9, 9, 3)), i / 64]) for i in range(200)]
+    whole = np.floor(64 * np.array([v for _, v in rows])).astype(np.int64)
+    got = vector_search.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=4).collect()
+    want = [(q, n + 1, i, -s) for q in range(0, 200, 20) for n, (s, i) in enumerate(sorted((-int(whole[q].astype(object) @ v), i) for i, v in enumerate(whole.astype(object)) if i != q)[:4])]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (byte_bpe.round_trip_digests, packing.pack_documents, passages.repeated_passages, near_duplicates.near_duplicate_groups, secret_scan.scan_secrets, token_files.token_file_index):
