@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from struct import error as struct_error
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.png import NotAPng, decode_rgb_on_white, encode_rgb_png
-from matchlens.session import ship_code
+from matchlens.session import new_work_path, ship_code
 
 
 def crest_name() -> Column:
@@ -97,3 +98,54 @@ def crest_coverage(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
         F.when(F.col("unreadable"), F.lit("unreadable_file")),
     )
     return both.select(F.explode(F.array_compact(kinds)).alias("kind"), "name")
+
+
+CELLS = 8
+#: Two pictures look alike if all their cells' colours differ by less than this.
+ALIKE = 8.5
+
+
+def cell_colours(width: int, height: int, rgb) -> np.ndarray:
+    """The mean red, green and blue of 8 by 8 equal cells, whatever the size; split pixels count by their share.
+
+    Sums are whole numbers, so a picture and its copy of several times the size have the same means.
+    """
+
+    def shares(size: int) -> np.ndarray:
+        cell, pixel = np.arange(CELLS)[:, None] * size, np.arange(size) * CELLS
+        return np.clip(np.minimum(cell + size, pixel + CELLS) - np.maximum(cell, pixel), 0, None)
+
+    pixels = np.asarray(rgb, np.int64).reshape(height, width, 3)
+    return np.einsum("ay,bx,yxc->abc", shares(height), shares(width), pixels, optimize=True) / (height * width)
+
+
+def crest_lookalikes(crest_files: DataFrame) -> DataFrame:
+    """Pairs of readable crest files that show the same picture: (path_a, path_b, difference).
+
+    If all cells of two pictures differ by less than ``ALIKE``, so do the mean values of each quarter.  Files are therefore
+    looked up by the quarters' values in steps of twice that, and only those that agree are compared cell by cell.
+    """
+    spark = crest_files.sparkSession
+    ship_code(spark)
+
+    def divided(batches):
+        for files in _decoded(b for b in batches if len(b)):
+            files = files[files["width"].notna()]
+            cells = [cell_colours(*x) for x in zip(files["width"], files["height"], files["rgb"])]
+            quarters = [c.reshape(2, 4, 2, 4, 3).mean((1, 3, 4)).ravel() for c in cells]
+            yield pd.DataFrame({"path": files["path"], "cells": pd.Series([c.ravel() for c in cells], files.index, object), "quarters": pd.Series(quarters, files.index, object)})
+
+    path = new_work_path(spark, "crest-cells")
+    crest_files.select("path", "content").mapInPandas(divided, "path string, cells array<double>, quarters array<double>").write.parquet(path)
+    files = spark.read.parquet(path)
+    step = lambda i, by: F.floor((F.col("quarters")[i] + by) / (2 * ALIKE))
+    # A partner's quarter lies in the same step or in the nearer of those beside it.  The margin covers rounding.
+    asked = files.select(F.col("path").alias("path_a"), F.col("quarters").alias("quarters_a"), *[F.sequence(step(i, -ALIKE - 1e-6), step(i, ALIKE + 1e-6)).alias(f"s{i}") for i in range(4)])
+    for i in range(4):
+        asked = asked.withColumn(f"s{i}", F.explode(f"s{i}"))
+    stored = files.select(F.col("path").alias("path_b"), F.col("quarters").alias("quarters_b"), *[step(i, 0).alias(f"s{i}") for i in range(4)])
+    most = lambda a, b: F.array_max(F.zip_with(a, b, lambda x, y: F.abs(x - y)))
+    pairs = asked.join(stored, [f"s{i}" for i in range(4)]).where((F.col("path_a") < F.col("path_b")) & (most("quarters_a", "quarters_b") < ALIKE + 1e-6)).select("path_a", "path_b")
+    cells = lambda x: files.select(F.col("path").alias(f"path_{x}"), F.col("cells").alias(f"cells_{x}"))
+    compared = pairs.join(cells("a"), "path_a").join(cells("b"), "path_b")
+    return compared.select("path_a", "path_b", most("cells_a", "cells_b").alias("difference")).where(F.col("difference") < ALIKE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import crests, names, quality, ratings, stats
+from matchlens.operators import crests, match_previews, names, quality, ratings, scoring_eras, stats
 from matchlens.operators.matches import current_matches
 from matchlens.plans import inputs
 from matchlens.session import new_work_path
@@ -168,3 +168,18 @@ def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current matches with a crowd far above their stadium's median."""
     return quality.attendance_outliers(_current(spark, data_dir))
+
+
+def crest_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crests.crest_lookalikes(inputs.crest_files(spark, data_dir))
+
+
+# Previews and eras --------------------------------------------------------------------
+
+
+def match_preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_previews.match_preview_facts(inputs.deliveries(spark, data_dir), inputs.aliases(spark, data_dir))
+
+
+def scoring_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring_eras.scoring_breaks(inputs.team_rows(spark, data_dir))
