@@ -75,13 +75,13 @@ def coach_ranking(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:
     )
 
 
-def coach_totals(tm: DataFrame) -> DataFrame:
-    """Career wins, losses and goals per coach, for coaches with a win and a loss.
+def coach_totals(tm: DataFrame, require_win_and_loss: bool = True) -> DataFrame:
+    """Career wins, losses and goals per coach, for coaches with a win and a loss or for all.
 
     Computed from team-match rows (draws included in the goal sums), not
     from per-club splits, so no one-sided pair is lost.
     """
-    return (
+    totals = (
         tm.where(F.col("coach").isNotNull())
         .groupBy("coach")
         .agg(
@@ -90,8 +90,8 @@ def coach_totals(tm: DataFrame) -> DataFrame:
             F.coalesce(F.sum("goals_for"), F.lit(0)).cast("bigint").alias("goals_for"),
             F.coalesce(F.sum("goals_against"), F.lit(0)).cast("bigint").alias("goals_against"),
         )
-        .where((F.col("wins") > 0) & (F.col("losses") > 0))
     )
+    return totals.where((F.col("wins") > 0) & (F.col("losses") > 0)) if require_win_and_loss else totals
 
 
 def coach_report_omissions(tm: DataFrame) -> DataFrame:
@@ -144,8 +144,9 @@ def split_counts() -> list:
     return out
 
 
-def team_coach_splits(tm: DataFrame) -> DataFrame:
-    """Per club and coach, home and away wins, draws and losses, for two-sided pairs."""
+def team_coach_splits(tm: DataFrame, require_both_sides: bool = True) -> DataFrame:
+    """Per club and coach, home and away wins, draws and losses, for pairs with home and away games or for all."""
+    both_sides = (F.col("_home_rows") > 0) & (F.col("_away_rows") > 0)
     return (
         tm.where(F.col("coach").isNotNull())
         .groupBy("team", "coach")
@@ -154,7 +155,7 @@ def team_coach_splits(tm: DataFrame) -> DataFrame:
             count_if(F.col("side") == "home").alias("_home_rows"),
             count_if(F.col("side") == "away").alias("_away_rows"),
         )
-        .where((F.col("_home_rows") > 0) & (F.col("_away_rows") > 0))
+        .where(both_sides if require_both_sides else F.lit(True))
         .select("team", "coach", *SPLIT_COUNTS)
     )
 

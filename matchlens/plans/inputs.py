@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators.matches import curated_matches, team_matches
+from matchlens.operators.matches import curated_matches, filter_season, team_matches
 from matchlens.sources.tables import (
     read_competitions,
     read_crest_files,
@@ -39,6 +39,6 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_matches(deliveries(spark, data_dir), aliases(spark, data_dir))
 
 
-def team_rows(spark: SparkSession, data_dir: str, side: str = "both") -> DataFrame:
-    """The team-match view of the current matches."""
-    return team_matches(matches(spark, data_dir), side)
+def team_rows(spark: SparkSession, data_dir: str, side: str = "both", season: int | None = None) -> DataFrame:
+    """The team-match view of the current matches, of one side and season or of all."""
+    return team_matches(filter_season(matches(spark, data_dir), season), side)

@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the Parquet tables, and
 returns a lazy DataFrame.  Parameterised analyses take their parameters as
 keyword arguments; the defaults are all seasons, both sides and five games
-for coaches.
+for coaches.  Every overview and coach result can be had for one season or side.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from matchlens.operators import coach_strength as strength
 from matchlens.operators import coaches, dashboard, name_suggestions, names, reports, teams
 from matchlens.operators.matches import (
     current_matches,
-    filter_season,
-    filter_side,
     team_matches,
     write_curated_matches,
 )
@@ -93,29 +91,28 @@ def team_matches_away(spark: SparkSession, data_dir: str) -> DataFrame:
 # League overview -----------------------------------------------------------------
 
 
-def avg_goals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.avg_goals_by_team(inputs.team_rows(spark, data_dir))
+def avg_goals_by_team(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.avg_goals_by_team(inputs.team_rows(spark, data_dir, side, season))
 
 
-def avg_attendance_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.avg_attendance_by_team(inputs.team_rows(spark, data_dir))
+def avg_attendance_by_team(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.avg_attendance_by_team(inputs.team_rows(spark, data_dir, side, season))
 
 
-def top_wins(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return teams.top_teams(inputs.team_rows(spark, data_dir), "win", k)
+def top_wins(spark: SparkSession, data_dir: str, k: int = 10, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.top_teams(inputs.team_rows(spark, data_dir, side, season), "win", k)
 
 
-def top_losses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return teams.top_teams(inputs.team_rows(spark, data_dir), "loss", k)
+def top_losses(spark: SparkSession, data_dir: str, k: int = 10, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.top_teams(inputs.team_rows(spark, data_dir, side, season), "loss", k)
 
 
-def team_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.team_record(inputs.team_rows(spark, data_dir))
+def team_record(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.team_record(inputs.team_rows(spark, data_dir, side, season))
 
 
 def league_overview(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
-    tm = filter_side(filter_season(inputs.team_rows(spark, data_dir), season), side)
-    return teams.league_overview(tm)
+    return teams.league_overview(inputs.team_rows(spark, data_dir, side, season))
 
 
 def dashboard_all_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +122,12 @@ def dashboard_all_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def goals_trend_all_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.goals_trend_all_teams(inputs.team_rows(spark, data_dir))
+def goals_trend_all_teams(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.goals_trend_all_teams(inputs.team_rows(spark, data_dir, side, season))
 
 
-def attendance_trend_all_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.attendance_trend_all_teams(inputs.team_rows(spark, data_dir))
+def attendance_trend_all_teams(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return teams.attendance_trend_all_teams(inputs.team_rows(spark, data_dir, side, season))
 
 
 def position_history_all_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,20 +203,24 @@ def team_drilldown(
 # Coaches --------------------------------------------------------------------------
 
 
-def has_coach_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coaches.has_coach_data(inputs.team_rows(spark, data_dir))
+def has_coach_data(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return coaches.has_coach_data(inputs.team_rows(spark, data_dir, side, season))
 
 
-def coach_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coaches.coach_record(inputs.team_rows(spark, data_dir))
+def coach_record(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return coaches.coach_record(inputs.team_rows(spark, data_dir, side, season))
 
 
-def coach_table(spark: SparkSession, data_dir: str, min_games: int = 5) -> DataFrame:
-    return coaches.coach_table(inputs.team_rows(spark, data_dir), min_games)
+def coach_table(
+    spark: SparkSession, data_dir: str, min_games: int = 5, season: int | None = None, side: str = "both"
+) -> DataFrame:
+    return coaches.coach_table(inputs.team_rows(spark, data_dir, side, season), min_games)
 
 
-def top_coaches(spark: SparkSession, data_dir: str, min_games: int = 5, k: int = 10) -> DataFrame:
-    return coaches.top_coaches(inputs.team_rows(spark, data_dir), min_games, k)
+def top_coaches(
+    spark: SparkSession, data_dir: str, min_games: int = 5, k: int = 10, season: int | None = None, side: str = "both"
+) -> DataFrame:
+    return coaches.top_coaches(inputs.team_rows(spark, data_dir, side, season), min_games, k)
 
 
 def coach_ranking(
@@ -227,20 +228,23 @@ def coach_ranking(
 ) -> DataFrame:
     if not 1 <= min_games <= 38:
         raise ValueError("min_games must lie between 1 and 38")
-    tm = filter_side(filter_season(inputs.team_rows(spark, data_dir), season), side)
-    return coaches.coach_ranking(tm, min_games)
+    return coaches.coach_ranking(inputs.team_rows(spark, data_dir, side, season), min_games)
 
 
-def coach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coaches.coach_totals(inputs.team_rows(spark, data_dir))
+def coach_totals(
+    spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both", require_win_and_loss: bool = True
+) -> DataFrame:
+    return coaches.coach_totals(inputs.team_rows(spark, data_dir, side, season), require_win_and_loss)
 
 
-def team_coach_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coaches.team_coach_splits(inputs.team_rows(spark, data_dir))
+def team_coach_splits(
+    spark: SparkSession, data_dir: str, season: int | None = None, require_both_sides: bool = True
+) -> DataFrame:
+    return coaches.team_coach_splits(inputs.team_rows(spark, data_dir, season=season), require_both_sides)
 
 
-def coach_report_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coaches.coach_report_omissions(inputs.team_rows(spark, data_dir))
+def coach_report_omissions(spark: SparkSession, data_dir: str, season: int | None = None, side: str = "both") -> DataFrame:
+    return coaches.coach_report_omissions(inputs.team_rows(spark, data_dir, side, season))
 
 
 def coach_spells(spark: SparkSession, data_dir: str) -> DataFrame:

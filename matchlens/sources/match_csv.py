@@ -11,7 +11,7 @@ required column is an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.operators.matches import clean_team_names, curated_matches
@@ -46,13 +46,42 @@ CSV_OPTIONS = {
 INTEGERS = {"season", "match_round", "attendance", "home_goals", "away_goals", "home_position", "away_position"}
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    """Put lines that a quoted text spans together again: (record), without each file's header.
+
+    A line continues a record if an odd number of quotes comes before it in the file.  Each part of a file counts its own
+    quotes, and only these sums and the place of the last record are passed on from part to part.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    in_file = Window.partitionBy("file").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes")).select("file", "block", F.coalesce(F.sum("quotes").over(before), F.lit(0)).alias("earlier"))
+    in_part = Window.partitionBy("file", "block").orderBy("at")
+    open_quotes = F.col("earlier") + F.coalesce(F.sum(quotes).over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    begins = F.when(open_quotes % 2 == 0, F.struct("block", "at"))
+    placed = lines.join(parts, ["file", "block"]).withColumn("begins", begins).withColumn("record", F.last("begins", ignorenulls=True).over(in_part)).drop("begins", "earlier")
+    last = placed.groupBy("file", "block").agg(F.max("record").alias("last")).select("file", "block", F.max("last").over(before).alias("carried"))
+    whole = placed.join(last, ["file", "block"]).groupBy("file", F.coalesce("record", "carried").alias("record")).agg(F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("lines"))
+    first = lines.groupBy("file").agg(F.min(F.struct("block", "at")).alias("record"))
+    text = F.regexp_replace(F.array_join("lines.value", "\n"), "\r$", "")
+    return whole.join(first, ["file", "record"], "left_anti").select(text.alias("record")).where("record != ''")
+
+
 def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed UTF-8 CSV match files as text columns (no type inference).
 
-    Text may hold line breaks, so a file cannot be split and is read by one
-    task; deliver large tables as many files.
+    One large file is read by many tasks.  If quoted text holds line breaks, which one look at the lines tells, records are
+    first put together from their lines.
     """
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    if not lines.where(quotes % 2 == 1).take(1):
+        return spark.read.options(**CSV_OPTIONS).csv(path)
+    names = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).columns
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), "value")
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    options = {k: str(v) for k, v in CSV_OPTIONS.items() if k != "header"}
+    return _records(lines).select(F.from_csv("record", schema, options).alias("r")).select("r.*")
 
 
 def conform_matches(frame: DataFrame) -> DataFrame:

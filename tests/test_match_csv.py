@@ -64,3 +64,22 @@ def test_written_matches_come_back_unchanged(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "matches")
     write_matches_csv(matches, path, portuguese_names=True)
     assert conform_matches(read_matches_csv(spark, path)).collect() == matches.collect()
+
+
+def test_one_file_is_read_in_parts(spark):
+    """Parts of a made-up file begin within quoted texts, and still every record comes back whole."""
+    when = dt.datetime(2020, 5, 1)
+    texts = ["plain", "two\nlines", 'a "quoted"\r\n\n"text", \n', "\n\n", None, "," * 70]
+    rows = [(i, "L1", None, 2020, i, dt.date(2020, 5, 1), texts[i % 6], i, "A", "B", 1, 0, "x\ny" if i % 5 == 0 else "x", None, 1, 2, when) for i in range(150)]
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "matches")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for kept in (rows, [r for r in rows if r[0] % 6 in (0, 5) and r[0] % 5]):
+        matches = spark.createDataFrame(kept, MATCH_SCHEMA)
+        path = f"{folder}-{len(kept)}"
+        write_matches_csv(matches.coalesce(1), path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        try:
+            assert spark.read.text(path).rdd.getNumPartitions() > 9
+            assert sorted(conform_matches(read_matches_csv(spark, path)).collect(), key=lambda r: r.match_id) == matches.collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -5,6 +5,7 @@ import pytest
 from fixtures import seven_aliases, seven_matches
 from matchlens.operators import coaches, reports, teams
 from matchlens.operators.matches import curated_matches, team_matches
+from matchlens.plans import league
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,20 @@ def test_has_coach_data_on_empty_input(spark, tm):
     assert coaches.has_coach_data(tm).first()["has_coach"] is True
     assert coaches.has_coach_data(tm.limit(0)).first()["has_coach"] is False
     assert coaches.coach_ranking(tm.where("coach is null")).count() == 0
+
+
+def test_season_and_side_choice(spark, tmp_path):
+    """Jobs over stored tables count the chosen rows only."""
+    seven_matches(spark).write.parquet(f"{tmp_path}/match_results.parquet")
+    seven_aliases(spark).write.parquet(f"{tmp_path}/team_aliases.parquet")
+    rows = lambda job, **choice: sorted(map(tuple, job(spark, str(tmp_path), **choice).collect()))
+    assert rows(league.top_wins, season=2020) == [("Alfa", 2), ("Gama", 1)]
+    assert rows(league.top_wins, season=2021, side="away") == [("Alfa", 1), ("Beta", 1)]
+    assert rows(league.avg_goals_by_team, season=2021, side="home") == [("Alfa", None), ("Delta", 0.0), ("Gama", 0.0)]
+    assert rows(league.coach_record, season=2020, side="home") == [("Ana", 1, 1, 0, 100.0), ("Bo", 1, 0, 0, 0.0), ("Cy", 1, 1, 0, 100.0), ("Di", 1, 0, 1, 0.0)]
+
+
+def test_reports_without_the_rules_that_leave_rows_out(tm):
+    assert {r["coach"] for r in coaches.coach_totals(tm).collect()} < {r["coach"] for r in coaches.coach_totals(tm, require_win_and_loss=False).collect()} == {"Ana", "Bo", "Cy", "Di", "Ed"}
+    pairs = {(r["team"], r["coach"]) for r in coaches.team_coach_splits(tm, require_both_sides=False).collect()}
+    assert ("Delta", "Ed") in pairs and ("Delta", "Ed") not in {(r["team"], r["coach"]) for r in coaches.team_coach_splits(tm).collect()}
