@@ -20,9 +20,11 @@ from matchlens.session import new_work_path, ship_code
 #: The end of a text is a word of its own, and what stands before the first word.  No other word holds a line break.
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 
-WORDS = [np.uint64, np.uint32]
-CONTEXTS = [np.uint64, *[np.uint32] * 5]
-PAIRS = [np.uint64, np.uint32]
+#: Keys with what one task has counted, which 32 bits hold: a task tells its counts before it has seen so many words.
+SENT = [np.uint64, np.uint32]
+WORDS = [np.uint64, np.uint64]
+CONTEXTS = [np.uint64, *[np.uint64] * 5]
+PAIRS = [np.uint64, np.uint64]
 
 
 def text_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,9 +144,9 @@ def fit(docs: DataFrame) -> Model:
 
     def store_words(shard, keys, counts):
         keys, counts = summed(keys, counts)
-        return [keys, counts.astype(np.uint32)], [counts.sum()]
+        return [keys, counts.astype(np.uint64)], [counts.sum()]
 
-    stored = {x["shard"]: x for x in build(docs.select("text").mapInArrow(count_words, block_schema(2)), f"{folder}/words", WORDS, store_words, 1).collect()}
+    stored = {x["shard"]: x for x in build(docs.select("text").mapInArrow(count_words, block_schema(2)), f"{folder}/words", SENT, store_words, 1).collect()}
     sizes = [stored[k]["n"] if k in stored else 0 for k in range(shards)]
     firsts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     if firsts[-1] >= 2**32:
@@ -167,9 +169,9 @@ def fit(docs: DataFrame) -> Model:
 
     def store_pairs(shard, pairs, counts):
         pairs, counts = summed(pairs, counts)
-        return [pairs, counts.astype(np.uint32)], [(counts == k).sum() for k in (1, 2, 3, 4)]
+        return [pairs, counts.astype(np.uint64)], [(counts == k).sum() for k in (1, 2, 3, 4)]
 
-    held = build(docs.select("text").mapInArrow(count_pairs, block_schema(2)), f"{folder}/pairs", PAIRS, store_pairs, 4)
+    held = build(docs.select("text").mapInArrow(count_pairs, block_schema(2)), f"{folder}/pairs", SENT, store_pairs, 4)
     facts = held.groupBy().sum("n", "f0", "f1", "f2", "f3").first()
     pair_shards = frozenset(x["shard"] for x in held.select("shard").collect())
 
@@ -182,21 +184,23 @@ def fit(docs: DataFrame) -> Model:
                 left, right = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
                 begin = np.flatnonzero(np.append(True, left[1:] != left[:-1]))
                 word = left[begin].astype(np.int64)
-                sums = [np.add.reduceat(x.astype(np.int64), begin).astype(np.uint32) for x in (counts, counts == 1, counts == 2, counts > 2)]
+                sums = [np.add.reduceat(x.astype(np.int64), begin).astype(np.uint64) for x in (counts, counts == 1, counts == 2, counts > 2)]
                 yield from blocks(np.searchsorted(firsts, word, "right") - 1, np.zeros(len(word), np.uint8), word.astype(np.uint32), *sums)
                 word, kinds = np.unique(right, return_counts=True)
-                word, none = word.astype(np.int64), np.zeros(len(word), np.uint32)
-                yield from blocks(np.searchsorted(firsts, word, "right") - 1, np.ones(len(word), np.uint8), word.astype(np.uint32), kinds.astype(np.uint32), none, none, none)
+                word, none = word.astype(np.int64), np.zeros(len(word), np.uint64)
+                yield from blocks(np.searchsorted(firsts, word, "right") - 1, np.ones(len(word), np.uint8), word.astype(np.uint32), kinds.astype(np.uint64), none, none, none)
 
     def store_contexts(shard, last, word, *sums):
         """Arrays beside those of the words: kinds of words before, and the total of pairs after, with those seen once, twice and more."""
         keys = draft.scorer().words.arrays(shard)[0]
         at = word.astype(np.int64) - firsts[shard]
-        out = [np.bincount(at[last == side], x[last == side], len(keys)) for side, x in ((1, sums[0]), *((0, x) for x in sums))]
-        return [keys, *(x.astype(np.uint32) for x in out)], [(out[0] == k).sum() for k in (1, 2, 3, 4)]
+        out = np.zeros((5, len(keys)), np.uint64)
+        for total, (side, x) in zip(out, ((1, sums[0]), *((0, x) for x in sums))):
+            np.add.at(total, at[last == side], x[last == side])
+        return [keys, *out], [(out[0] == k).sum() for k in (1, 2, 3, 4)]
 
     parts = held.select("shard").repartition(max(1, shards), "shard").mapInArrow(describe, block_schema(6))
-    kinds = build(parts, f"{folder}/contexts", [np.uint8, *[np.uint32] * 5], store_contexts, 4).groupBy().sum("f0", "f1", "f2", "f3").first()
+    kinds = build(parts, f"{folder}/contexts", [np.uint8, np.uint32, *[np.uint64] * 4], store_contexts, 4).groupBy().sum("f0", "f1", "f2", "f3").first()
     pairs = int(facts[0] or 0)
     word_discounts = discounts([int(x or 0) for x in kinds])
     once, twice = int(kinds[0] or 0), int(kinds[1] or 0)
