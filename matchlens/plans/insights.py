@@ -155,6 +155,8 @@ def outcome_probability_model(spark: SparkSession, data_dir: str, test_season: i
     m = inputs.matches(spark, data_dir)
     if test_season is None:
         seasons = [r["season"] for r in m.select("season").distinct().orderBy(F.desc("season")).take(2)]
+        if len(seasons) < 2:
+            raise ValueError("outcomes can only be predicted for a season that has an earlier one to learn from")
         test_season = seasons[-1]
     return models.outcome_probabilities(m, team_matches(m), test_season)
 

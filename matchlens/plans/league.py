@@ -152,9 +152,8 @@ def busiest_team(spark: SparkSession, data_dir: str) -> tuple[str, int]:
         .orderBy(F.desc("rows"), F.asc("team"))
         .take(1)
     )
-    if not row:
-        raise ValueError("the match table is empty")
-    return row[0]["team"], row[0]["season"]
+    # Without matches there is no such club, and its views are empty.
+    return (row[0]["team"], row[0]["season"]) if row else ("", 0)
 
 
 def _team_season(spark, data_dir, team, season, need_season):

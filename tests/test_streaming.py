@@ -165,6 +165,23 @@ def test_feed_file_stream(spark, folders):
     assert rows(typed, want.columns) == rows(want, want.columns)
 
 
+def test_lines_of_a_file_read_in_blocks(spark, folders):
+    """An invented feed file is split among many tasks, and its lines keep their numbers."""
+    base, watch = folders
+    os.makedirs(watch, exist_ok=True)
+    with open(f"{watch}/long.csv", "w", encoding="utf-8") as file:
+        file.write("match_id,season,match_round,competition,home_team,away_team\n" + "".join(f"{i},2020,1,L1,Alfa,Beta\n" for i in range(2, 400)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = jobs.read_feed_file_stream(spark, watch)
+        jobs.start_feed_files(lines, f"{base}/typed", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    typed = rows(jobs.read_feed_typed(spark, f"{base}/typed"), ["line_number", "match_id"])
+    assert sorted(typed) == [(i, i) for i in range(2, 400)]
+
+
 def test_totals_stay_right_when_epochs_are_gathered_or_replayed(spark, folders, monkeypatch):
     from matchlens.streaming import versions
 
