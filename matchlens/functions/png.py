@@ -67,22 +67,17 @@ def _unfilter(raw: memoryview, width: int, height: int, bits: int, channels: int
         if kind == 0:
             cur = line
         elif kind == 1:
-            cur = line.copy()
-            for i in range(bpp, stride):
-                cur[i] = (cur[i] + cur[i - bpp]) & 0xFF
+            # Each byte adds up with those of the pixels before it.
+            cur = line.reshape(-1, bpp).cumsum(0).ravel() & 0xFF
         elif kind == 2:
             cur = (line + prev) & 0xFF
-        elif kind == 3:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prev[i]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = line.copy()
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                up_left = prev[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + _paeth(int(left), int(prev[i]), int(up_left))) & 0xFF
+        elif kind in (3, 4):
+            # These depend on the result to the left, so they go byte by byte.
+            done, up = [0] * bpp + line.tolist(), [0] * bpp + prev.tolist()
+            for i in range(bpp, len(done)):
+                left = done[i - bpp]
+                done[i] = (done[i] + ((left + up[i]) >> 1 if kind == 3 else _paeth(left, up[i], up[i - bpp]))) & 0xFF
+            cur = np.array(done[bpp:], dtype=np.int32)
         else:
             raise NotAPng("unknown filter")
         out[y] = cur

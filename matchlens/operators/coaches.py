@@ -52,14 +52,9 @@ def coach_ranking(tm: DataFrame, min_games: int = 5, k: int = 10) -> DataFrame:
 
     The caller applies the season and side choice to ``tm`` first, so the
     games threshold counts only the chosen rows.  Ranks come from a
-    distributed global sort, not a single-task window.  The check for coach data
-    runs first and costs one short scan that stops at the first named coach;
-    without coach data the ranking is empty.
+    distributed global sort, not a single-task window.  Without coach data the
+    ranking is empty.
     """
-    if not tm.where(F.col("coach").isNotNull()).limit(1).take(1):
-        return tm.sparkSession.createDataFrame(
-            [], "coach string, games bigint, wins bigint, win_pct double, win_pct_label string, rank int, top_ten boolean"
-        )
     table = coach_record(tm).where(F.col("games") >= F.lit(min_games))
     ranked = with_positions(table, [F.desc("wins"), F.asc("coach")], "_pos").withColumn(
         "rank", (F.col("_pos") + 1).cast("int")

@@ -185,6 +185,23 @@ def approx_median_attendance_by_team(tm: DataFrame) -> DataFrame:
     )
 
 
+def attendance_sketches(tm: DataFrame, size: int = 800) -> DataFrame:
+    """A small summary of the positive crowds of each team, season and side: (team, season, side, sketch).
+
+    Stored once, the summaries answer for any set of seasons and sides without reading matches again, since sketches can be
+    merged.  With 800 entries, a quantile's rank is off by half a percent at most in nearly all cases.
+    """
+    sketch = F.kll_sketch_agg_bigint(F.col("attendance").cast("bigint"), F.lit(size))
+    return tm.where(F.col("attendance") > 0).groupBy("team", "season", "side").agg(sketch.alias("sketch"))
+
+
+def attendance_from_sketches(sketches: DataFrame, *by: str) -> DataFrame:
+    """Number of crowds and their approximate 10th, 50th and 90th percentile per ``by``, from stored sketches."""
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    quantile = lambda share: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+    return merged.select(*by, F.kll_sketch_get_n_bigint("sketch").alias("crowds"), *[quantile(q / 100).alias(f"p{q}") for q in (10, 50, 90)])
+
+
 def approx_attendance_quantiles(matches: DataFrame) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of positive attendance per competition and season."""
     q = F.percentile_approx("attendance", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), QUANTILE_ACCURACY)

@@ -54,6 +54,13 @@ def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return stats.approx_attendance_quantiles(_current(spark, data_dir))
 
 
+def attendance_levels_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store attendance sketches per team, season and side, and sum them up per team."""
+    path = new_work_path(spark, "attendance-sketches")
+    stats.attendance_sketches(inputs.team_rows(spark, data_dir)).write.parquet(path)
+    return stats.attendance_from_sketches(spark.read.parquet(path), "team")
+
+
 def approx_distinct_teams_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_distinct_teams_by_season(inputs.matches(spark, data_dir))
 

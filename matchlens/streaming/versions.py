@@ -31,6 +31,9 @@ def version_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` may hold several versions of a match; the latest counts.
     """
     arrived = current_matches(deliveries)
+    # Stored versions are sorted by match, so those out of the batch's range are skipped unread.
+    bounds = arrived.agg(F.min("match_id"), F.max("match_id")).first()
+    stored = stored.where(F.col("match_id").between(*bounds) | F.col("match_id").isNull())
     ids = arrived.select(F.col("match_id").alias("arrived_id"))
     known = current_matches(stored.join(ids, F.col("match_id").eqNullSafe(F.col("arrived_id")), "left_semi"))
     before = known.select(F.col("match_id").alias("known_id"), F.col("updated_at").alias("known_at"))
@@ -73,7 +76,7 @@ def totals_updater(
             if epoch and epoch % WHOLE == 0:
                 current = current_matches(stored.unionByName(current))
                 changed = _summed(_epochs(spark, totals, epoch - 1).unionByName(changed), keys)
-            current.write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
+            current.repartitionByRange("match_id").sortWithinPartitions("match_id").write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
             changed.write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
         finally:
             changes.unpersist()

@@ -59,3 +59,17 @@ def test_distinct_counts_within_five_percent(spark, data):
     for r in stats.approx_distinct_teams_by_season(m).collect():
         assert abs(r["teams"] - len(teams[r["season"]])) <= 0.05 * len(teams[r["season"]])
         assert abs(r["coaches"] - len(coaches[r["season"]])) <= 0.05 * max(1, len(coaches[r["season"]]))
+
+
+def test_merged_sketches_answer_for_any_seasons(spark, data):
+    tm = inputs.team_rows(spark, data)
+    sketches = stats.attendance_sketches(tm).checkpoint()
+    for chosen in ("season % 2 = 0", "side = 'home'", "season > 2010 and side = 'away'"):
+        crowds = {}
+        for r in tm.where(chosen).where("attendance > 0").select("team", "attendance").collect():
+            crowds.setdefault(r.team, []).append(r.attendance)
+        got = {r.team: r for r in stats.attendance_from_sketches(sketches.where(chosen), "team").collect()}
+        assert set(got) == set(crowds)
+        for team, values in crowds.items():
+            assert got[team].crowds == len(values)
+            assert all(rank_ok(values, got[team][f"p{q}"], q / 100) for q in (10, 50, 90))
