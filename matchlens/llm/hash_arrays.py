@@ -1,7 +1,9 @@
 """Large tables of 64-bit keys, counted by Spark and kept as sorted arrays that every worker maps into memory.
 
 Tasks send packed blocks of keys to the shard that their top bits name.  Each shard is sorted and counted in one task
-and becomes one file in the shared folder.  The number of shards follows the input, so no shard grows with it.
+and becomes one file in the shared folder.  The number of shards follows the input, so no shard grows with it.  Where
+there are very many shards, blocks first go to groups of neighbouring shards and are cut there, like the digits of a
+radix sort, so the number of blocks follows the input too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from matchlens.llm.shared_files import mapped, write_parts
 
 TEXT_PER_SHARD = 32 << 20
+FAN_OUT = 2048
+JOINED_BYTES = 64 << 20
 
 
 def shard_count(docs: DataFrame, text_per_shard: int = TEXT_PER_SHARD) -> int:
@@ -28,36 +32,88 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def blocks(shard: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each shard that occurs, with its values of each column packed."""
+def width_of(shards: int) -> int:
+    """How many neighbouring shards share a block, so that no task makes more than ``FAN_OUT`` blocks at a time."""
+    width = 1
+    while -(-shards // width) > FAN_OUT:
+        width *= FAN_OUT
+    return width
+
+
+def blocks(shard: np.ndarray, width: int, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each ``width`` neighbouring shards that occur, with their values of each column packed.
+
+    Where several shards share a row, ``each`` tells the shard of every value.
+    """
     if not len(shard):
         return
     order = np.argsort(shard, kind="stable")
-    names, first = np.unique(shard[order], return_index=True)
+    shard = shard[order].astype(np.int32)
+    names, first = np.unique(shard // width, return_index=True)
     last = np.append(first[1:], len(shard))
-    columns = [c[order] for c in columns]
-    packed = [pa.array([c[a:b].tobytes() for a, b in zip(first, last)], pa.binary()) for c in columns]
-    yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), *packed], ["shard", *(f"c{k}" for k in range(len(columns)))])
+    pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(first, last)], pa.binary())
+    each = pack(shard) if width > 1 else pa.nulls(len(names), pa.binary())
+    packed = [pack(c[order]) for c in columns]
+    yield pa.RecordBatch.from_arrays([pa.array((names * width).astype(np.int32)), each, *packed], ["shard", "each", *(f"c{k}" for k in range(len(columns)))])
 
 
 def block_schema(columns: int) -> str:
-    return ", ".join(["shard int", *(f"c{k} binary" for k in range(columns))])
+    return ", ".join(["shard int, each binary", *(f"c{k} binary" for k in range(columns))])
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
+def split(rows: DataFrame, shards: int, width: int, kinds: list) -> DataFrame:
+    """Cut blocks of many shards into blocks of ``width`` shards.
+
+    The blocks of one group of shards go to several tasks.  A task joins what it gets before it cuts, so the blocks
+    stay large and their number follows the size of the data.
+    """
+
+    def work(batches):
+        held, size = [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                held.append(batch.slice(row, 1))
+                size += sum(len(x[0].as_buffer() or b"") for x in held[-1].columns[1:])
+                if size > JOINED_BYTES:
+                    yield from cut(held)
+                    held, size = [], 0
+        yield from cut(held)
+
+    def cut(held):
+        if held:
+            table = pa.Table.from_batches(held)
+            yield from blocks(_unpacked(table.column("each"), np.int32), width, *(_unpacked(table.column(f"c{k}"), kind) for k, kind in enumerate(kinds)))
+
+    groups = -(-shards // (width * FAN_OUT))
+    dealt = rows.repartition(shards, "shard", F.pmod(F.xxhash64("c0"), F.lit(-(-shards // groups))))
+    return dealt.mapInArrow(work, block_schema(len(kinds)))
 
 
-def build(rows: DataFrame, folder: str, kinds: list, reduce: Callable[..., tuple[list[np.ndarray], list[int]]], facts: int = 0) -> DataFrame:
+def build(rows: DataFrame, folder: str, shards: int, kinds: list, reduce: Callable[..., tuple[list[np.ndarray], list[int]]], facts: int = 0) -> DataFrame:
     """Gather each shard's columns, of the given numpy types, and store what ``reduce`` makes of them.
 
     ``reduce`` gets the shard number and the columns, and returns the arrays to store and ``facts`` numbers about
-    them.  Returns (shard, n, f0, f1, ...) with the length of the stored arrays, one row for each shard.
+    them.  Returns (shard, n, f0, f1, ...) with the length of the stored arrays, one row for each shard.  A shard
+    without values has an empty file, so a missing file is always an error.
     """
 
     def work(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        columns = [np.frombuffer(b"".join(table.column(f"c{k}").to_pylist()), kind) for k, kind in enumerate(kinds)]
-        arrays, numbers = reduce(shard, *columns)
+        columns = [_unpacked(table.column(f"c{k}"), kind) for k, kind in enumerate(kinds)]
+        arrays, numbers = reduce(shard, *columns) if len(columns[0]) else ([columns[0]], [0] * facts)
         write_parts(f"{folder}/{shard:06d}", arrays)
         return pa.table({"shard": pa.array([shard], pa.int32()), "n": [len(arrays[0])], **{f"f{k}": pa.array([int(x)]) for k, x in enumerate(numbers)}})
 
+    width = width_of(shards)
+    while width > 1:
+        width //= FAN_OUT
+        rows = split(rows, shards, width, kinds)
+    every = rows.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    rows = rows.drop("each").unionByName(every, allowMissingColumns=True).repartition(shards, "shard")
     schema = ", ".join(["shard int, n long", *(f"f{k} long" for k in range(facts))])
     return rows.groupBy("shard").applyInArrow(work, schema).checkpoint()
 
@@ -65,12 +121,12 @@ def build(rows: DataFrame, folder: str, kinds: list, reduce: Callable[..., tuple
 class Table:
     """The stored arrays of all shards; files are mapped when they are first asked for."""
 
-    def __init__(self, folder: str, present: set[int], kinds: list):
-        self.folder, self.present, self.kinds, self.open = folder, present, [np.dtype(k) for k in kinds], {}
+    def __init__(self, folder: str, kinds: list):
+        self.folder, self.kinds, self.open = folder, [np.dtype(k) for k in kinds], {}
 
     def arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.open:
-            data = mapped(f"{self.folder}/{shard:06d}") if shard in self.present else np.zeros(0, np.uint8)
+            data = mapped(f"{self.folder}/{shard:06d}")
             n, at, parts = len(data) // sum(k.itemsize for k in self.kinds), 0, []
             for kind in self.kinds:
                 parts.append(np.asarray(data[at : at + n * kind.itemsize]).view(kind))

@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from matchlens.llm.flat_text import LOWER, distinct_spans, hashes, mix, per_row, slices, word_spans
-from matchlens.llm.hash_arrays import Table, Tally, block_schema, blocks, build, shard_count, shard_of, summed
+from matchlens.llm.hash_arrays import Table, Tally, block_schema, blocks, build, shard_count, shard_of, summed, width_of
+from matchlens.llm.shared_files import mapped, write_parts
 from matchlens.session import new_work_path, ship_code
 
 #: The end of a text is a word of its own, and what stands before the first word.  No other word holds a line break.
@@ -62,9 +63,6 @@ class Model:
 
     folder: str
     shards: int
-    firsts: tuple[int, ...]
-    present: frozenset
-    pair_shards: frozenset
     words: int
     tokens: int
     pairs: int
@@ -80,10 +78,10 @@ class Scorer:
     """Looks up words and pairs of a model in its mapped arrays."""
 
     def __init__(self, model: Model):
-        self.model, self.firsts = model, np.array(model.firsts)
-        self.words = Table(f"{model.folder}/words", model.present, WORDS)
-        self.contexts = Table(f"{model.folder}/contexts", model.present, CONTEXTS)
-        self.pairs = Table(f"{model.folder}/pairs", model.pair_shards, PAIRS)
+        self.model, self.firsts = model, mapped(f"{model.folder}/firsts").view(np.int64)
+        self.words = Table(f"{model.folder}/words", WORDS)
+        self.contexts = Table(f"{model.folder}/contexts", CONTEXTS)
+        self.pairs = Table(f"{model.folder}/pairs", PAIRS)
 
     def numbers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word hash, -1 for an unknown one, and its count."""
@@ -131,6 +129,7 @@ def fit(docs: DataFrame) -> Model:
     spark = docs.sparkSession
     ship_code(spark)
     shards, folder = shard_count(docs), new_work_path(spark, "language-model")
+    width = width_of(shards)
 
     def count_words(batches):
         tally = Tally()
@@ -138,21 +137,22 @@ def fit(docs: DataFrame) -> Model:
             tokens, keys, _ = text_tokens(data, bounds)
             if tally.add(keys, np.bincount(tokens, minlength=len(keys))):
                 keys, counts = tally.take()
-                yield from blocks(shard_of(keys, shards), keys, counts.astype(np.uint32))
+                yield from blocks(shard_of(keys, shards), width, keys, counts.astype(np.uint32))
         keys, counts = tally.take()
-        yield from blocks(shard_of(keys, shards), keys, counts.astype(np.uint32))
+        yield from blocks(shard_of(keys, shards), width, keys, counts.astype(np.uint32))
 
     def store_words(shard, keys, counts):
         keys, counts = summed(keys, counts)
         return [keys, counts.astype(np.uint64)], [counts.sum()]
 
-    stored = {x["shard"]: x for x in build(docs.select("text").mapInArrow(count_words, block_schema(2)), f"{folder}/words", SENT, store_words, 1).collect()}
-    sizes = [stored[k]["n"] if k in stored else 0 for k in range(shards)]
-    firsts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    stored = build(docs.select("text").mapInArrow(count_words, block_schema(2)), f"{folder}/words", shards, SENT, store_words, 1)
+    sizes = stored.orderBy("shard").toArrow()
+    firsts = np.concatenate([[0], np.cumsum(sizes.column("n").to_numpy())]).astype(np.int64)
     if firsts[-1] >= 2**32:
         raise ValueError(f"{firsts[-1]} different words are more than 32 bits can number")
-    tokens = sum(x["f0"] for x in stored.values())
-    draft = Model(folder, shards, tuple(firsts.tolist()), frozenset(stored), frozenset(), int(firsts[-1]), tokens, 0, (0.0,) * 4, (0.0,) * 4, 1.0)
+    write_parts(f"{folder}/firsts", [firsts])
+    tokens = int(sizes.column("f0").to_numpy().sum())
+    draft = Model(folder, shards, int(firsts[-1]), tokens, 0, (0.0,) * 4, (0.0,) * 4, 1.0)
 
     def count_pairs(batches):
         scorer, tally = draft.scorer(), Tally()
@@ -163,21 +163,21 @@ def fit(docs: DataFrame) -> Model:
             pairs = before(number, rows, scorer.numbers(np.array([END]))[0][0]) << np.uint64(32) | number
             if tally.add(*summed(pairs, np.ones(len(pairs), np.int64))):
                 pairs, counts = tally.take()
-                yield from blocks(shard_of(mix(pairs), shards), pairs, counts.astype(np.uint32))
+                yield from blocks(shard_of(mix(pairs), shards), width, pairs, counts.astype(np.uint32))
         pairs, counts = tally.take()
-        yield from blocks(shard_of(mix(pairs), shards), pairs, counts.astype(np.uint32))
+        yield from blocks(shard_of(mix(pairs), shards), width, pairs, counts.astype(np.uint32))
 
     def store_pairs(shard, pairs, counts):
         pairs, counts = summed(pairs, counts)
         return [pairs, counts.astype(np.uint64)], [(counts == k).sum() for k in (1, 2, 3, 4)]
 
-    held = build(docs.select("text").mapInArrow(count_pairs, block_schema(2)), f"{folder}/pairs", SENT, store_pairs, 4)
+    held = build(docs.select("text").mapInArrow(count_pairs, block_schema(2)), f"{folder}/pairs", shards, SENT, store_pairs, 4)
     facts = held.groupBy().sum("n", "f0", "f1", "f2", "f3").first()
-    pair_shards = frozenset(x["shard"] for x in held.select("shard").collect())
 
     def describe(batches):
         """For each word: how often it stands first in a pair, with how many words once, twice and more; and last."""
-        table = Table(f"{folder}/pairs", pair_shards, PAIRS)
+        table = Table(f"{folder}/pairs", PAIRS)
+        firsts = draft.scorer().firsts
         for batch in batches:
             for shard in batch.column("shard").to_pylist():
                 pairs, counts = table.arrays(shard)
@@ -185,27 +185,28 @@ def fit(docs: DataFrame) -> Model:
                 begin = np.flatnonzero(np.append(True, left[1:] != left[:-1]))
                 word = left[begin].astype(np.int64)
                 sums = [np.add.reduceat(x.astype(np.int64), begin).astype(np.uint64) for x in (counts, counts == 1, counts == 2, counts > 2)]
-                yield from blocks(np.searchsorted(firsts, word, "right") - 1, np.zeros(len(word), np.uint8), word.astype(np.uint32), *sums)
+                yield from blocks(np.searchsorted(firsts, word, "right") - 1, width, np.zeros(len(word), np.uint8), word.astype(np.uint32), *sums)
                 word, kinds = np.unique(right, return_counts=True)
                 word, none = word.astype(np.int64), np.zeros(len(word), np.uint64)
-                yield from blocks(np.searchsorted(firsts, word, "right") - 1, np.ones(len(word), np.uint8), word.astype(np.uint32), kinds.astype(np.uint64), none, none, none)
+                yield from blocks(np.searchsorted(firsts, word, "right") - 1, width, np.ones(len(word), np.uint8), word.astype(np.uint32), kinds.astype(np.uint64), none, none, none)
 
     def store_contexts(shard, last, word, *sums):
         """Arrays beside those of the words: kinds of words before, and the total of pairs after, with those seen once, twice and more."""
-        keys = draft.scorer().words.arrays(shard)[0]
-        at = word.astype(np.int64) - firsts[shard]
+        scorer = draft.scorer()
+        keys = scorer.words.arrays(shard)[0]
+        at = word.astype(np.int64) - scorer.firsts[shard]
         out = np.zeros((5, len(keys)), np.uint64)
         for total, (side, x) in zip(out, ((1, sums[0]), *((0, x) for x in sums))):
             np.add.at(total, at[last == side], x[last == side])
         return [keys, *out], [(out[0] == k).sum() for k in (1, 2, 3, 4)]
 
-    parts = held.select("shard").repartition(max(1, shards), "shard").mapInArrow(describe, block_schema(6))
-    kinds = build(parts, f"{folder}/contexts", [np.uint8, np.uint32, *[np.uint64] * 4], store_contexts, 4).groupBy().sum("f0", "f1", "f2", "f3").first()
+    parts = held.where("n > 0").select("shard").repartition(max(1, shards), "shard").mapInArrow(describe, block_schema(6))
+    kinds = build(parts, f"{folder}/contexts", shards, [np.uint8, np.uint32, *[np.uint64] * 4], store_contexts, 4).groupBy().sum("f0", "f1", "f2", "f3").first()
     pairs = int(facts[0] or 0)
     word_discounts = discounts([int(x or 0) for x in kinds])
     once, twice = int(kinds[0] or 0), int(kinds[1] or 0)
     unseen = (word_discounts[1] * once + word_discounts[2] * twice + word_discounts[3] * (draft.words - once - twice)) / max(pairs, 1)
-    return Model(folder, shards, draft.firsts, draft.present, pair_shards, draft.words, tokens, pairs, tuple(discounts([int(x or 0) for x in facts[1:]]).tolist()), tuple(word_discounts.tolist()), float(unseen) if pairs else 1.0)
+    return Model(folder, shards, draft.words, tokens, pairs, tuple(discounts([int(x or 0) for x in facts[1:]]).tolist()), tuple(word_discounts.tolist()), float(unseen) if pairs else 1.0)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.flat_text import LOWER, distinct_spans, flat, hashes, mix, slices, word_spans
-from matchlens.llm.hash_arrays import Table, Tally, block_schema, blocks, build, shard_count, shard_of, summed
+from matchlens.llm.hash_arrays import Table, Tally, block_schema, blocks, build, shard_count, shard_of, summed, width_of
 from matchlens.session import new_work_path, ship_code
 
 HASHES = 64
@@ -27,6 +27,7 @@ DEPTH = 6
 SHARED = 2
 MARGIN = 0.2
 COUNTS = [np.uint32, np.uint32]
+ODD = ["odd0", "odd1", "odd2", "odd3"]
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,11 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.n
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """For each text: doc_id, n_shingles, two numbers that name its set, and its MinHash values."""
+    """For each text: doc_id, n_shingles, two numbers that name its set, its MinHash values and a sketch of the set.
+
+    Every shingle flips one of the sketch's 256 bits, so the bits in which two sketches differ are no more than the
+    shingles that only one of the sets has.
+    """
     factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def work(batches):
@@ -64,17 +69,20 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             row, key = shingle_sets(data, bounds, words)
             count = np.bincount(row, minlength=rows.num_rows)
             filled, begin = np.flatnonzero(count), (np.cumsum(count) - count)[count > 0]
-            names, low = np.zeros((2, rows.num_rows), np.uint64), np.zeros((rows.num_rows, HASHES), ">u4")
+            names, low = np.zeros((2 + len(ODD), rows.num_rows), np.uint64), np.zeros((rows.num_rows, HASHES), ">u4")
             if len(filled):
                 names[0][filled] = np.add.reduceat(key, begin)
                 names[1][filled] = np.add.reduceat(mix(key), begin)
+                bit, part = np.uint64(1) << (key & np.uint64(63)), key >> np.uint64(6) & np.uint64(3)
+                for k in range(len(ODD)):
+                    names[2 + k][filled] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begin)
                 for k, factor in enumerate(factors):
                     low[filled, k] = np.minimum.reduceat((key * factor) >> np.uint64(32), begin)
             packed = low.tobytes()
             packed = pa.array([packed[a : a + 4 * HASHES] for a in range(0, len(packed), 4 * HASHES)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(count), *(pa.array(n.view(np.int64)) for n in names), packed], ["doc_id", "n_shingles", "set_a", "set_b", "low"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(count), *(pa.array(n.view(np.int64)) for n in names), packed], ["doc_id", "n_shingles", "set_a", "set_b", *ODD, "low"])
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n_shingles long, set_a long, set_b long, low binary")
+    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id long, n_shingles long, set_a long, set_b long, {', '.join(f'{x} long' for x in ODD)}, low binary")
 
 
 def _orders() -> np.ndarray:
@@ -153,6 +161,7 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     have one in common where ``left`` is at least ``percent`` of ``size``.
     """
     shards, folder = shard_count(docs), new_work_path(docs.sparkSession, "shingles")
+    width = width_of(shards)
 
     def count(batches):
         tally = Tally()
@@ -160,19 +169,18 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             _, key = shingle_sets(data, bounds, words)
             if tally.add(key, np.ones(len(key), np.int64)):
                 key, counts = tally.take()
-                yield from blocks(shard_of(key, shards), key.astype(np.uint32), counts.astype(np.uint32))
+                yield from blocks(shard_of(key, shards), width, key.astype(np.uint32), counts.astype(np.uint32))
         key, counts = tally.take()
-        yield from blocks(shard_of(key, shards), key.astype(np.uint32), counts.astype(np.uint32))
+        yield from blocks(shard_of(key, shards), width, key.astype(np.uint32), counts.astype(np.uint32))
 
     def store(shard, key, counts):
         key, counts = summed(key, counts)
         return [key[counts > 1], counts[counts > 1].astype(np.uint32)], []
 
-    stored = build(docs.select("text").mapInArrow(count, block_schema(2)), folder, COUNTS, store)
-    present = frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect())
+    build(docs.select("text").mapInArrow(count, block_schema(2)), folder, shards, COUNTS, store)
 
     def choose(batches):
-        table = Table(folder, present, COUNTS)
+        table = Table(folder, COUNTS)
         for rows, data, bounds in slices(batches):
             row, key = shingle_sets(data, bounds, words)
             several, _, (texts,) = table.find(shard_of(key, shards), key.astype(np.uint32))
@@ -186,22 +194,25 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, key long, size long, left long")
 
 
-def pairs_apart(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def pairs_apart(rare: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs of texts with different roots that meet in a rare shingle and can be linked: (a, b).
 
     Texts of the most frequent root of a shingle are only paired with those of other roots, so a large group that is
-    joined already costs no more than its size.
+    joined already costs no more than its size.  Pairs whose sketches differ in more bits than linked sets can differ in
+    shingles are left out at once, so that texts of few common words do not all become pairs.
     """
     placed = rare.join(roots, rare["doc_id"] == roots["node"], "left").select(rare["*"], F.coalesce("root", "doc_id").alias("root")).checkpoint()
     main = placed.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    placed = placed.join(main.where("roots > 1").checkpoint(), "key").withColumn("other", F.col("root") != F.col("main")).checkpoint()
+    placed = placed.join(main.where("roots > 1").checkpoint(), "key").join(sketches, "doc_id").withColumn("other", F.col("root") != F.col("main")).checkpoint()
     # The smaller text of a linked pair has enough left for a partner of its own size.
     one = placed.where(F.col("left") * (100 + percent) >= 2 * percent * F.col("size"))
-    one = one.select("key", F.col("other").alias("side"), *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "left")))
+    one = one.select("key", F.col("other").alias("side"), *(F.col(c).alias(f"{c}_1") for c in ("doc_id", "root", "size", "left", *ODD)))
     sides = F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    two = placed.select("key", F.explode(sides).alias("side"), "doc_id", "root", "size", "left")
+    two = placed.select("key", F.explode(sides).alias("side"), "doc_id", "root", "size", "left", *ODD)
     enough = F.least("left", "left_1") * (100 + percent) >= percent * (F.col("size") + F.col("size_1"))
-    met = one.join(two, ["key", "side"]).where((F.col("root") != F.col("root_1")) & enough)
+    differing = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"{x}_1"))) for x in ODD)
+    alike = differing * (100 + percent) <= (F.col("size") + F.col("size_1")) * (100 - percent)
+    met = one.join(two, ["key", "side"]).where((F.col("root") != F.col("root_1")) & enough & alike)
     return met.select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct()
 
 
@@ -256,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     least = percent / 100 - MARGIN
     signed = signatures(docs, words).checkpoint()
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"))
+    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("low").alias("low"), *(F.first(x).alias(x) for x in ODD))
     pairs = candidates(classes, least).checkpoint()
     rare = rare_shingles(docs.where("doc_id is not null"), words, percent).join(classes.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
     met = rare.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key").checkpoint()
@@ -271,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     apart = apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     more = confirmed(apart, texts, words, percent)
     roots = components(links.union(more))
-    more = confirmed(pairs_apart(rare, roots, percent), texts, words, percent)
+    more = confirmed(pairs_apart(rare, roots, classes.select("doc_id", *ODD), percent), texts, words, percent)
     # Stored first, so that Spark can split the join where one set has very many copies.
     firsts = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id")).checkpoint()
     equal = usable.join(firsts, ["set_a", "set_b"])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.flat_text import mix, per_row, slices
-from matchlens.llm.hash_arrays import Table, block_schema, blocks, build, shard_count, shard_of
+from matchlens.llm.hash_arrays import Table, block_schema, blocks, build, shard_count, shard_of, width_of
 from matchlens.session import new_work_path, ship_code
 
 SLICE = 1 << 20
@@ -155,8 +155,8 @@ def _first_documents(shard: int, key: np.ndarray, doc: np.ndarray) -> tuple[list
 
 
 @lru_cache(2)
-def _tables(folder: str, present: tuple[frozenset, frozenset]) -> tuple[Table, Table]:
-    return Table(f"{folder}/runs", present[0], [np.uint64, np.int64, np.uint8]), Table(f"{folder}/windows", present[1], [np.uint64, np.int64])
+def _tables(folder: str) -> tuple[Table, Table]:
+    return Table(f"{folder}/runs", [np.uint64, np.int64, np.uint8]), Table(f"{folder}/windows", [np.uint64, np.int64])
 
 
 class RepeatFinder:
@@ -167,7 +167,7 @@ class RepeatFinder:
         ship_code(spark)
         self.length, self.part, self.shards = length, min(part, length), shard_count(docs)
         self.folder = new_work_path(spark, "passages")
-        shards, length, part, folder = self.shards, length, self.part, self.folder
+        shards, width, part, folder = self.shards, width_of(self.shards), self.part, self.folder
         rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text")
 
         def each_run(batches):
@@ -177,13 +177,12 @@ class RepeatFinder:
 
         def runs(batches):
             for digit, text, doc in _gathered(each_run(batches)):
-                yield from blocks(shard_of(digit, shards), digit.astype(np.uint32), text, doc)
+                yield from blocks(shard_of(digit, shards), width, digit.astype(np.uint32), text, doc)
 
-        stored = build(rows.mapInArrow(runs, block_schema(3)), f"{folder}/runs", [np.uint32, np.uint64, np.int64], _run_classes)
-        present = frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect())
+        build(rows.mapInArrow(runs, block_schema(3)), f"{folder}/runs", shards, [np.uint32, np.uint64, np.int64], _run_classes)
 
         def each_window(batches):
-            table, _ = _tables(folder, (present, frozenset()))
+            table, _ = _tables(folder)
             for chunk, data, bounds in slices(batches, limit=SLICE):
                 found, doc = Runs(data, bounds, length, part), chunk.column("doc_id").to_numpy()
                 known, _, (low, mixed) = table.find(shard_of(found.digit, shards), found.text)
@@ -192,17 +191,16 @@ class RepeatFinder:
 
         def windows(batches):
             for _, key, doc in _gathered(each_window(batches)):
-                yield from blocks(shard_of(key, shards), key, doc)
+                yield from blocks(shard_of(key, shards), width, key, doc)
 
-        stored = build(rows.mapInArrow(windows, block_schema(2)), f"{folder}/windows", [np.uint64, np.int64], _first_documents)
-        self.present = (present, frozenset(x["shard"] for x in stored.where("n > 0").select("shard").collect()))
+        build(rows.mapInArrow(windows, block_schema(2)), f"{folder}/windows", shards, [np.uint64, np.int64], _first_documents)
 
     def removed(self):
         """A function for tasks: (data, bounds, doc_ids) to a mask of the bytes that repeat an earlier document."""
-        folder, present, shards, length, part = self.folder, self.present, self.shards, self.length, self.part
+        folder, shards, length, part = self.folder, self.shards, self.length, self.part
 
         def mask(data: np.ndarray, bounds: np.ndarray, doc: np.ndarray) -> np.ndarray:
-            runs, singles = _tables(folder, present)
+            runs, singles = _tables(folder)
             found, change = Runs(data, bounds, length, part), np.zeros(len(data) + 1, np.int64)
             own = doc[found.row]
             known, _, (low, mixed) = runs.find(shard_of(found.digit, shards), found.text)
