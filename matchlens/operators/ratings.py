@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.stats import scored
-from matchlens.session import ship_code
+from matchlens.session import new_work_path, ship_code
 
 TABLE_KEY = ["competition", "group_name", "season"]
 
@@ -255,7 +255,10 @@ def team_components(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
 
 
 def _elo_stream(batches):
-    """Run Elo through one or more components whose rows arrive sorted by date."""
+    """Run Elo through one or more components whose rows arrive sorted by date.
+
+    Rows without an away team come first and tell a team's rating and number of matches so far.
+    """
     ratings: dict[str, float] = {}
     games: dict[str, int] = {}
     pending: list[tuple] = []
@@ -277,6 +280,10 @@ def _elo_stream(batches):
             ratings[team] = ratings.get(team, ELO_START) + d
 
     for pdf in batches:
+        known = pdf["away_team"].isna()
+        for team, rating, matches in pdf.loc[known, ["home_team", "rating", "matches"]].itertuples(index=False):
+            ratings[team], games[team] = rating, int(matches)
+        pdf = pdf[~known]
         for comp, day, home, away, hg, ag in zip(
             pdf["component"], pdf["match_date"], pdf["home_team"], pdf["away_team"], pdf["home_goals"], pdf["away_goals"]
         ):
@@ -297,19 +304,42 @@ def _elo_stream(batches):
         )
 
 
-def elo_ratings(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
+def elo_ratings(matches: DataFrame, years: int = 10) -> DataFrame:
     """Elo rating of every team after all its scored, dated matches.
 
     Every team starts at 1500; dates are processed in order, all matches of a
-    date use the ratings from before it, K = 20, no home bonus.  Components
-    are independent, so each is hash-partitioned to one task and streamed in
-    (date, match id) order; the task keeps one rating per team.
+    date use the ratings from before it, K = 20, no home bonus.
+
+    History is cut into periods of ``years`` calendar years, which follow one
+    another.  Within a period, teams that no chain of matches links do not
+    influence each other, so each such group is a task of its own.  A task
+    therefore never holds more than one period of one group, however long the
+    history is, and keeps one rating per team.
     """
-    ship_code(matches.sparkSession)
-    played = scored(matches).where(F.col("match_date").isNotNull())
-    comps = team_components(played, checkpoint)
-    tagged = played.join(comps.withColumnRenamed("team", "home_team"), "home_team").select(
-        "component", "match_date", "match_id", "home_team", "away_team", "home_goals", "away_goals"
-    )
-    ordered = tagged.repartition("component").sortWithinPartitions("component", "match_date", "match_id")
-    return ordered.mapInPandas(_elo_stream, ELO_SCHEMA)
+    spark = matches.sparkSession
+    ship_code(spark)
+    period = F.floor(F.year("match_date") / years).cast("int")
+    played = scored(matches).where(F.col("match_date").isNotNull()).withColumn("period", period)
+    folder = new_work_path(spark, "elo")
+    columns = ["match_date", "match_id", "home_team", "away_team", "home_goals", "away_goals"]
+    played.select("period", *columns).write.parquet(f"{folder}/played")
+    played = spark.read.parquet(f"{folder}/played")
+
+    sides = [F.struct("period", F.col(side).alias("team")).alias(side) for side in ("home_team", "away_team")]
+    groups = team_components(played.select(*sides)).select("team.period", "team.team", F.col("component.team").alias("component"))
+    tagged = played.join(groups.withColumnRenamed("team", "home_team"), ["period", "home_team"])
+    tagged.repartition("period", "component").write.partitionBy("period").parquet(f"{folder}/tagged")
+    tagged = spark.read.schema("component string, match_date date, match_id long, home_team string, away_team string, home_goals int, away_goals int, period int").parquet(f"{folder}/tagged")
+
+    ratings = spark.createDataFrame([], ELO_SCHEMA)
+    for row in played.select("period").distinct().orderBy("period").collect():
+        now = F.col("period") == row["period"]
+        start = ratings.join(groups.where(now), "team").select("component", F.col("team").alias("home_team"), "rating", "matches")
+        rows = tagged.where(now).drop("period").unionByName(start, allowMissingColumns=True)
+        # A missing date sorts first, so ratings arrive before the matches.
+        ordered = rows.repartition("component").sortWithinPartitions("component", "match_date", "match_id")
+        idle = ratings.join(groups.where(now), "team", "left_anti")
+        path = f"{folder}/ratings/{row['period']}"
+        ordered.mapInPandas(_elo_stream, ELO_SCHEMA).unionByName(idle).write.parquet(path)
+        ratings = spark.read.schema(ELO_SCHEMA).parquet(path)
+    return ratings

@@ -23,7 +23,8 @@ def scored_rows(matches):
     ]
 
 
-def test_elo_equals_date_by_date_loop(spark, matches):
+@pytest.mark.parametrize("years", [1, 4, 100])
+def test_elo_equals_date_by_date_loop(spark, matches, years):
     rows = [r for r in scored_rows(matches) if r["match_date"] is not None]
     rows.sort(key=lambda r: (r["match_date"], r["match_id"]))
     rating, games = {}, {}
@@ -43,13 +44,17 @@ def test_elo_equals_date_by_date_loop(spark, matches):
             games[a] = games.get(a, 0) + 1
         for t, d in delta.items():
             rating[t] = rating.get(t, 1500.0) + d
-    got = {r["team"]: (r["rating"], r["matches"]) for r in ratings.elo_ratings(matches).collect()}
+    got = {r["team"]: (r["rating"], r["matches"]) for r in ratings.elo_ratings(matches, years).collect()}
     assert set(got) == set(rating)
     for team, (value, n) in got.items():
         assert value == pytest.approx(rating[team], abs=1e-9)
         assert n == games[team]
 
 
+def test_elo_without_dated_results_is_empty(matches):
+    assert ratings.elo_ratings(matches.withColumn("match_date", F.lit(None).cast("date"))).collect() == []
+
+
 def test_colley_solves_the_system_and_averages_half(spark, matches):
     got = ratings.colley_ratings(matches).collect()
     by_table = {}
