@@ -1,12 +1,12 @@
 """Remove passages that an earlier document holds already, byte for byte.
 
-Suffixes are sorted by their first ``length`` bytes only, digit by digit, and a group that cannot hold a repeated
-window is dropped after each digit.  What is left are exactly the windows that occur in several documents.
+Windows of ``length`` bytes are grouped by hashes, in up to three steps, and a group that cannot hold a repeated window
+is dropped after each.  What is left are the windows that occur in several documents, but for collisions of 64-bit hashes.
 
-The first digit of a window is the smallest hash among its short substrings.  Neighbouring windows mostly share it, so
-whole runs of windows are sorted as one key.  The second digit is the run's whole text.  Runs that agree in both are
-equal, and every window of the later one is a repeat.  Only where runs share the first digit but not the second, at the
-ends of common passages, the single windows are sorted as the last digit.
+The first key of a window is the smallest hash among its short substrings.  Neighbouring windows mostly share it, so
+whole runs of windows are grouped at once.  The second key is a hash of the run's text.  Runs that agree in both are
+equal, and every window of the later one is a repeat.  Only where runs share the first key but not the second, at the
+ends of common passages, the single windows are compared by their own hashes.
 """
 
 from __future__ import annotations
