@@ -34,16 +34,24 @@ def crest_file_teams(crest_files: DataFrame) -> DataFrame:
     return crest_files.select("path", crest_name().alias("name"))
 
 
+#: So many colour values are held at a time.  Pictures take far more room than their files.
+VALUES_AT_ONCE = 1_000_000
+
+
 def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace ``content`` by width, height and rgb, all null for an unreadable file."""
-    for files in batches:
-        pixels = []
-        for data in files.pop("content"):
+    """Replace ``content`` by width, height and rgb, all null for an unreadable file, a few files at a time."""
+    for batch in batches:
+        begin, values, pixels = 0, 0, []
+        for end, data in enumerate(batch["content"], 1):
             try:
                 pixels.append(decode_rgb_on_white(data))
+                values += len(pixels[-1][2])
             except (NotAPng, TypeError, ValueError, IndexError, struct_error):
                 pixels.append((None, None, None))
-        yield files.assign(**{name: pd.Series(values, files.index, object) for name, values in zip(("width", "height", "rgb"), zip(*pixels))})
+            if values >= VALUES_AT_ONCE or end == len(batch):
+                files = batch.iloc[begin:end].drop(columns="content")
+                yield files.assign(**{name: pd.Series(x, files.index, object) for name, x in zip(("width", "height", "rgb"), zip(*pixels))})
+                begin, values, pixels = end, 0, []
 
 
 def crest_pixels(crest_files: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def crest_coverage(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
     ship_code(crest_files.sparkSession)
 
     def checked(batches):
-        for files in _decoded(b for b in batches if len(b)):
+        for files in _decoded(batches):
             yield pd.DataFrame({"name": files["name"], "readable": files["width"].notna()})
 
     files = crest_files.select(crest_name().alias("name"), "content").mapInPandas(checked, "name string, readable boolean")

@@ -9,6 +9,7 @@ import struct
 import urllib.parse
 import zlib
 
+import pandas as pd
 import pytest
 
 from matchlens.functions.png import decode_rgb_on_white, encode_rgb_png
@@ -170,3 +171,12 @@ def test_crest_folder_reader(spark, files):
     names = {r["name"] for r in crests.crest_file_teams(table).collect()}
     assert names == set(files)
     assert crests.crest_pixels(table).count() == 4
+
+
+def test_few_pictures_are_unpacked_at_a_time():
+    content = [encode_rgb_png(64, 64, [i] * 64 * 64 * 3) for i in range(200)] + [b"no picture"]
+    batch = pd.DataFrame({"path": range(201), "content": content}, index=range(5, 206))
+    parts = list(crests._decoded(iter([batch, batch.head(0)])))
+    assert max(sum(map(len, part.rgb.dropna())) for part in parts) < 1_100_000
+    whole = pd.concat(parts)
+    assert whole.path.tolist() == list(range(201)) and [rgb[0] for rgb in whole.rgb[:-1]] == list(range(200)) and whole.rgb.iloc[-1] is None
