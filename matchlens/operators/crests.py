@@ -7,15 +7,17 @@ Arrow batches of files, after a join has cut them down to the ones needed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from struct import error as struct_error
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.png import NotAPng, decode_rgb_on_white, encode_rgb_png
-from matchlens.session import new_work_path, ship_code
+from matchlens.session import ship_code
 
 
 def crest_name() -> Column:
@@ -111,6 +113,9 @@ def crest_coverage(crest_files: DataFrame, teams: DataFrame) -> DataFrame:
 CELLS = 8
 #: Two pictures look alike if all their cells' colours differ by less than this.
 ALIKE = 8.5
+BOX = 6 * ALIKE
+#: Pairs looked at together by one cell, and by all cells.
+PAIRS_AT_ONCE, PAIRS_COMPARED = 4_000_000, 20_000
 
 
 def cell_colours(width: int, height: int, rgb) -> np.ndarray:
@@ -127,33 +132,62 @@ def cell_colours(width: int, height: int, rgb) -> np.ndarray:
     return np.einsum("ay,bx,yxc->abc", shares(height), shares(width), pixels, optimize=True) / (height * width)
 
 
+def _boxes(cells: np.ndarray) -> list[int]:
+    """The box that holds a picture, then the others that may hold pictures like it.
+
+    Boxes divide pictures by the mean colours of the left and the right of their middle, in steps of ``BOX``.  If all cells of
+    two pictures differ by less than ``ALIKE``, so do these means.  The margin covers rounding.
+    """
+    marks = np.concatenate([cells[2:6, 2:4].mean((0, 1)), cells[2:6, 4:6].mean((0, 1))])
+    own, least, most = (np.floor((marks + by) / BOX).astype(int).tolist() for by in (0, -ALIKE - 1e-6, ALIKE + 1e-6))
+    number = lambda steps: sum((s + 1) << 8 * i for i, s in enumerate(steps))
+    around = map(number, product(*[range(a, b + 1) for a, b in zip(least, most)]))
+    return [number(own), *[box for box in around if box != number(own)]]
+
+
+def _alike_in_box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the pictures of one box with all that may be like them."""
+    files = pa.Table.from_batches(list(batches)).combine_chunks()
+    paths = files["path"].combine_chunks()
+    cells = files["cells"].combine_chunks().flatten().to_numpy().reshape(len(files), -1)
+    held = np.flatnonzero(files["held"].to_numpy())
+    if not len(held):
+        return
+    place = np.unique(paths.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    # A few cells from all over the picture tell most pairs apart.
+    samples = np.ascontiguousarray(cells[:, ::25].T)
+    rows = max(1, PAIRS_AT_ONCE // len(held))
+    for begin in range(0, len(files), rows):
+        part = slice(begin, begin + rows)
+        a, b = np.nonzero((np.abs(samples[0, part, None] - samples[0, held]) < ALIKE) & (place[part, None] < place[held]))
+        a, b = a + begin, held[b]
+        for cell in samples[1:]:
+            near = np.abs(cell[a] - cell[b]) < ALIKE
+            a, b = a[near], b[near]
+        for at in range(0, len(a), PAIRS_COMPARED):
+            first, second = a[at : at + PAIRS_COMPARED], b[at : at + PAIRS_COMPARED]
+            difference = np.abs(cells[first] - cells[second]).max(1)
+            alike = difference < ALIKE
+            yield pa.RecordBatch.from_arrays([paths.take(pa.array(first[alike])), paths.take(pa.array(second[alike])), pa.array(difference[alike])], ["path_a", "path_b", "difference"])
+
+
 def crest_lookalikes(crest_files: DataFrame) -> DataFrame:
     """Pairs of readable crest files that show the same picture: (path_a, path_b, difference).
 
-    If all cells of two pictures differ by less than ``ALIKE``, so do the mean values of each quarter.  Files are therefore
-    looked up by the quarters' values in steps of twice that, and only those that agree are compared cell by cell.
+    Pictures are put into boxes by colour.  Each is compared with those of the boxes that may hold pictures like it, within
+    the task of the box, so that only pairs that are alike leave it.
     """
     spark = crest_files.sparkSession
     ship_code(spark)
 
     def divided(batches):
-        for files in _decoded(b for b in batches if len(b)):
+        for files in _decoded(batches):
             files = files[files["width"].notna()]
             cells = [cell_colours(*x) for x in zip(files["width"], files["height"], files["rgb"])]
-            quarters = [c.reshape(2, 4, 2, 4, 3).mean((1, 3, 4)).ravel() for c in cells]
-            yield pd.DataFrame({"path": files["path"], "cells": pd.Series([c.ravel() for c in cells], files.index, object), "quarters": pd.Series(quarters, files.index, object)})
-
-    path = new_work_path(spark, "crest-cells")
-    crest_files.select("path", "content").mapInPandas(divided, "path string, cells array<double>, quarters array<double>").write.parquet(path)
-    files = spark.read.parquet(path)
-    step = lambda i, by: F.floor((F.col("quarters")[i] + by) / (2 * ALIKE))
-    # A partner's quarter lies in the same step or in the nearer of those beside it.  The margin covers rounding.
-    asked = files.select(F.col("path").alias("path_a"), F.col("quarters").alias("quarters_a"), *[F.sequence(step(i, -ALIKE - 1e-6), step(i, ALIKE + 1e-6)).alias(f"s{i}") for i in range(4)])
-    for i in range(4):
-        asked = asked.withColumn(f"s{i}", F.explode(f"s{i}"))
-    stored = files.select(F.col("path").alias("path_b"), F.col("quarters").alias("quarters_b"), *[step(i, 0).alias(f"s{i}") for i in range(4)])
-    most = lambda a, b: F.array_max(F.zip_with(a, b, lambda x, y: F.abs(x - y)))
-    pairs = asked.join(stored, [f"s{i}" for i in range(4)]).where((F.col("path_a") < F.col("path_b")) & (most("quarters_a", "quarters_b") < ALIKE + 1e-6)).select("path_a", "path_b")
-    cells = lambda x: files.select(F.col("path").alias(f"path_{x}"), F.col("cells").alias(f"cells_{x}"))
-    compared = pairs.join(cells("a"), "path_a").join(cells("b"), "path_b")
-    return compared.select("path_a", "path_b", most("cells_a", "cells_b").alias("difference")).where(F.col("difference") < ALIKE)
+            yield pd.DataFrame({"path": files["path"], "cells": pd.Series([c.ravel() for c in cells], files.index, object), "boxes": pd.Series([_boxes(c) for c in cells], files.index, object)})
+
+    # Many small files fit into one part of the table, but take long to decode.
+    spread = crest_files.select("path", "content").repartition(spark.sparkContext.defaultParallelism * 2)
+    files = spread.mapInPandas(divided, "path string, cells array<double>, boxes array<long>")
+    boxed = files.select("path", "cells", F.posexplode("boxes").alias("at", "box")).select("box", "path", "cells", (F.col("at") == 0).alias("held"))
+    return boxed.groupBy("box").applyInArrow(_alike_in_box, "path_a string, path_b string, difference double")

@@ -66,3 +66,16 @@ def test_lookalikes_equal_all_pairs(spark, small_dir):
     assert set(zip(got.path_a, got.path_b)) ^ set(want) == set() and len(got) == len(want) > 30
     assert all(abs(want[r.path_a, r.path_b] - r.difference) < 1e-9 for r in got.itertuples())
     assert all(r.difference == 0 for r in got.itertuples() if r.path_b == f"{r.path_a} twice")
+
+
+def test_only_alike_pictures_leave_the_comparison(spark):
+    # Made-up crests of one grey value on average, every second pixel lighter than the other by another amount.
+    files = []
+    for i in range(60):
+        picture = np.full((8, 8, 3), 120)
+        picture[:, ::2] += 2 * i
+        picture[:, 1::2] -= 2 * i
+        files.append((f"{i:02}", encode_rgb_png(8, 8, picture)))
+    pairs = crest_lookalikes(spark.createDataFrame(files, "path string, content binary"))
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(int(r.path_a), int(r.path_b), r.difference) for r in pairs.collect()} == {(i, j, 2.0 * (j - i)) for i in range(60) for j in range(i + 1, min(60, i + 5))}
