@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import count_if
+from matchlens.session import new_work_path
 
 OUTCOMES = ["home_win", "draw", "away_win"]
 
@@ -75,8 +76,13 @@ def outcome_probabilities(matches: DataFrame, tm: DataFrame, test_season: int) -
 
     The model is fitted on the scored matches of all earlier seasons only.
     Matches not yet played are predicted too; their ``outcome`` is null.
+    Fitting reads the features several times, so they are stored first.
     """
-    data = outcome_features(matches, tm)
+    spark = matches.sparkSession
+    path = new_work_path(spark, "outcome-features")
+    columns = ["match_id", "season", "home_team", "away_team", *FORM_FEATURES, "label"]
+    outcome_features(matches, tm).where(F.col("season") <= test_season).select(columns).write.parquet(path)
+    data = spark.read.parquet(path)
     train = data.where((F.col("season") < test_season) & F.col("label").isNotNull())
     test = data.where(F.col("season") == test_season)
     assembler = VectorAssembler(inputCols=FORM_FEATURES, outputCol="features")

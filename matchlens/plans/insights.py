@@ -158,8 +158,12 @@ def outcome_probability_model(spark: SparkSession, data_dir: str, test_season: i
 
     from matchlens.operators import models
     from matchlens.operators.matches import team_matches
+    from matchlens.sources.tables import MATCH_SCHEMA
 
-    m = inputs.matches(spark, data_dir)
+    # The matches are read for the seasons, for both teams' form and for the features, so their clean results are stored once.
+    path = new_work_path(spark, "match-results")
+    inputs.matches(spark, data_dir).select("match_id", "season", "home_team", "away_team", "home_goals", "away_goals").write.parquet(path)
+    m = spark.read.schema(MATCH_SCHEMA).parquet(path)
     if test_season is None:
         seasons = [r["season"] for r in m.select("season").distinct().orderBy(F.desc("season")).take(2)]
         if len(seasons) < 2:

@@ -48,3 +48,8 @@ def test_season_filter_prunes_stored_partitions(spark, small_dir):
 def test_biggest_wins_spreads_each_competition(spark, small_dir):
     text = plan_of(insights.biggest_wins(spark, small_dir))
     assert "xxhash64" in text
+
+
+def test_outcome_model_reads_the_deliveries_once(spark, small_dir):
+    text = plan_of(insights.outcome_probability_model(spark, small_dir))
+    assert "match_results" not in text and "Window" not in text
