@@ -9,6 +9,6 @@ def plan(job, spark, data_dir):
     return job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [insights.match_preview_facts])
+@pytest.mark.parametrize("job", [insights.match_preview_facts, tables.standings_as_known])
 def test_rows_pass_few_shuffles(spark, small_dir, job):
     assert plan(job, spark, small_dir).count("Exchange hashpartitioning") <= 6
