@@ -163,48 +163,37 @@ def feed_reconciliation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         return F.nullif(F.col(column).cast("string"), F.lit(""))
 
     feed = parse_feed_lines(lines).where(F.col("reason").isNull())
-    current = current_matches(deliveries).select(
-        F.col("match_id").alias("_delivered"), *[text(c).alias(f"_match_{c}") for c in fields]
-    )
-    compared = [
-        F.when(
-            F.col("_delivered").isNotNull() & F.array_contains("header", c) & ~text(c).eqNullSafe(F.col(f"_match_{c}")),
-            F.struct(F.lit(c).alias("field"), text(c).alias("feed_value"), F.col(f"_match_{c}").alias("match_value")),
+    # Only matches that the feed names are gathered, each with its current values and all that it ever had.
+    values = F.struct(*[text(c).alias(c) for c in fields])
+    history = (
+        deliveries.join(feed.select("match_id"), "match_id", "left_semi")
+        .groupBy(F.col("match_id").alias("_delivered"))
+        .agg(F.max_by(values, "updated_at").alias("_match"), F.collect_set(values).alias("_versions"))
+    )
+
+    def compared(c: str) -> F.Column:
+        # A value that differs from the current one can only come from an earlier delivery.
+        outdated = F.exists("_versions", lambda version: version[c].eqNullSafe(text(c)))
+        now = F.col("_match")[c]
+        return F.when(
+            F.col("_delivered").isNotNull() & F.array_contains("header", c) & ~text(c).eqNullSafe(now),
+            F.struct(F.lit(c).alias("field"), text(c).alias("feed_value"), now.alias("match_value"), outdated.alias("outdated")),
         )
-        for c in fields
-    ]
+
     unknown = F.when(
         F.col("_delivered").isNull(),
         F.struct(
             F.lit("match_id").alias("field"),
             text("match_id").alias("feed_value"),
             F.lit(None).cast("string").alias("match_value"),
+            F.lit(False).alias("outdated"),
         ),
     )
-    differing = (
-        feed.join(current, F.col("match_id") == F.col("_delivered"), "left")
-        .select("file_name", "line_number", "match_id", F.explode(F.array_compact(F.array(unknown, *compared))).alias("d"))
+    return (
+        feed.join(history, F.col("match_id") == F.col("_delivered"), "left")
+        .select("file_name", "line_number", "match_id", F.explode(F.array_compact(F.array(unknown, *map(compared, fields)))).alias("d"))
         .select("file_name", "line_number", "match_id", "d.*")
     )
-    # A value that differs from the current one can only come from an earlier delivery.
-    values = F.array(*[F.struct(F.lit(c).alias("_field"), text(c).alias("_value")) for c in fields])
-    delivered = (
-        deliveries.select(F.col("match_id").alias("_id"), F.explode(values).alias("v")).select("_id", "v.*").distinct()
-    )
-    same = (
-        (F.col("match_id") == F.col("_id"))
-        & (F.col("field") == F.col("_field"))
-        & F.col("feed_value").eqNullSafe(F.col("_value"))
-    )
-    return differing.join(delivered, same, "left").select(
-        "file_name",
-        "line_number",
-        "match_id",
-        "field",
-        "feed_value",
-        "match_value",
-        F.col("_id").isNotNull().alias("outdated"),
-    )
 
 
 def attendance_outliers(matches: DataFrame, factor: float = 5.0, min_matches: int = 3) -> DataFrame:

@@ -12,3 +12,8 @@ def plan(job, spark, data_dir):
 @pytest.mark.parametrize("job", [insights.match_preview_facts, tables.standings_as_known])
 def test_rows_pass_few_shuffles(spark, small_dir, job):
     assert plan(job, spark, small_dir).count("Exchange hashpartitioning") <= 6
+
+
+def test_feed_reconciliation_does_not_split_deliveries_into_fields(spark, small_dir):
+    # Only the differences of feed lines become rows of their own.
+    assert plan(insights.feed_reconciliation, spark, small_dir).count("Generate explode") == 1
