@@ -48,6 +48,11 @@ def test_no_named_coach_gives_no_effects(spark, small_dir):
     assert coach_strength(inputs.matches(spark, small_dir).where("home_coach is null")).count() == 0
 
 
+def test_estimated_size_of_coach_effects_stays_near_their_real_size(spark, small_dir):
+    effects = coach_strength(inputs.matches(spark, small_dir))
+    assert effects._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+
+
 def exact_odds(table, half, win=3, draw=1):
     """Enumerate all scores up to 9 goals a side."""
     early = [m for m in table if m[0] <= half and m[3] is not None]
