@@ -2,7 +2,7 @@
 
 import pytest
 
-from matchlens.plans import insights, tables
+from matchlens.plans import insights, league, tables
 
 
 def plan(job, spark, data_dir):
@@ -17,3 +17,18 @@ def test_rows_pass_few_shuffles(spark, small_dir, job):
 def test_feed_reconciliation_does_not_split_deliveries_into_fields(spark, small_dir):
     # Only the differences of feed lines become rows of their own.
     assert plan(insights.feed_reconciliation, spark, small_dir).count("Generate explode") == 1
+
+
+def jobs_run(spark, job, data_dir):
+    group = f"jobs of {job.__name__}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        job(spark, data_dir)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_merged_table_is_written_where_versions_are_chosen(spark, small_dir):
+    # One job chooses the current versions and one writes them; sorting the whole table would take two more.
+    assert jobs_run(spark, league.upsert_current_matches, small_dir) == 2
