@@ -131,17 +131,11 @@ def write_curated_matches(deliveries: DataFrame, aliases: DataFrame, path: str)
     """Write the curated match table partitioned by season and return it read back.
 
     Partitioning by season lets later season filters prune whole folders.
-    Rows are range-partitioned by (season, match_id) before the write: every
-    task writes files for one or two seasons, and a large season is spread
-    over many tasks instead of one.
+    Every task that chose current versions writes its matches straight to the
+    folders of their seasons, so whole rows are shuffled once, and a large
+    season is spread over many tasks instead of one.
     """
-    curated = curated_matches(deliveries, aliases)
-    (
-        curated.repartitionByRange("season", "match_id")
-        .write.mode("overwrite")
-        .partitionBy("season")
-        .parquet(path)
-    )
+    curated_matches(deliveries, aliases).write.mode("overwrite").partitionBy("season").parquet(path)
     spark = deliveries.sparkSession
     return spark.read.parquet(path).select(*MATCH_FIELDS)
 

@@ -32,3 +32,8 @@ def jobs_run(spark, job, data_dir):
 def test_merged_table_is_written_where_versions_are_chosen(spark, small_dir):
     # One job chooses the current versions and one writes them; sorting the whole table would take two more.
     assert jobs_run(spark, league.upsert_current_matches, small_dir) == 2
+
+
+def test_curated_matches_are_written_where_versions_are_chosen(spark, small_dir):
+    # Three jobs prepare the alias list; sorting the whole table would take two more than these five.
+    assert jobs_run(spark, league.curate_matches, small_dir) <= 5
