@@ -21,6 +21,22 @@ from matchlens.session import ship_code
 DRAWS = 4000
 
 
+#: Goals are drawn from lists of this length.
+LISTED = 4096
+
+
+def goal_chances(means: np.ndarray) -> np.ndarray:
+    """For each Poisson mean, the chance of at most 0, 1, 2 and so on goals, up to a number that is practically never passed."""
+    if (means < 0).any():
+        raise ValueError("expected goals can't be negative")
+    highest = means.max(initial=0)
+    goals = np.arange(int(highest + 8 * highest**0.5) + 12)
+    logs = goals * np.log(np.maximum(means, 1e-300))[..., None] - means[..., None] - np.cumsum(np.log(np.maximum(goals, 1)))
+    chances = np.minimum(np.exp(logs).cumsum(-1), 1)
+    chances[..., -1] = 1
+    return chances
+
+
 def first_places(teams: pd.DataFrame, matches: pd.DataFrame, draws: int, seed: int) -> np.ndarray:
     """Each team's share of draws in which it finishes first.
 
@@ -28,20 +44,22 @@ def first_places(teams: pd.DataFrame, matches: pd.DataFrame, draws: int, seed: i
     of both teams and the expected goals.
     """
     rng = np.random.default_rng(seed)
-    points, scored, conceded = (np.repeat(teams[c].to_numpy(np.int64)[:, None], draws, 1) for c in ("points", "goals_for", "goals_against"))
     win, draw = (int(teams[c].iat[0]) for c in ("points_win", "points_draw"))
-    for home, away, mean_home, mean_away in matches.itertuples(index=False):
-        goals, against = rng.poisson(mean_home, draws), rng.poisson(mean_away, draws)
-        level = draw * (goals == against)
-        points[home] += win * (goals > against) + level
-        points[away] += win * (goals < against) + level
-        scored[home] += goals
-        conceded[home] += against
-        scored[away] += against
-        conceded[away] += goals
-    # Points count first, then goal difference, then goals scored, then the name.
-    margin = scored - conceded
-    order = (points * (np.ptp(margin) + 1) + margin - margin.min()) * (scored.max() + 1) + scored
+    chances = goal_chances(matches[["mean_home", "mean_away"]].to_numpy(float).reshape(-1, 2))
+    goals = np.arange(chances.shape[2])
+    # Points count first, then goal difference, then goals scored, then the name: one number holds the first three.
+    most = int(teams[["goals_for", "goals_against"]].to_numpy().max()) + len(matches) * len(goals) + 1
+    margin = np.concatenate([goals, -goals[:0:-1]])
+    worth = (win * (margin > 0) + draw * (margin == 0)) * 2 * most * most + margin * most
+    start = teams["points"] * 2 * most * most + (teams["goals_for"] - teams["goals_against"]) * most + teams["goals_for"]
+    order = np.repeat(start.to_numpy(np.int64)[:, None], draws, 1)
+    for home, away, chance in zip(matches["home"], matches["away"], chances):
+        # Each number of goals fills its share of a list; the random shift makes the rounding right on average.
+        shares = np.floor(chance * LISTED + rng.random((2, 1))).astype(np.int64)
+        scored, conceded = (np.repeat(goals, np.diff(s, prepend=0)).take(rng.integers(0, LISTED, draws, dtype=np.uint16).astype(np.intp)) for s in shares)
+        ahead = scored - conceded
+        order[home] += worth.take(ahead) + scored
+        order[away] += worth.take(-ahead) + conceded
     return np.bincount(order.argmax(0), minlength=len(teams)) / draws
 
 

@@ -10,7 +10,7 @@ import pytest
 import fixtures
 from matchlens.operators.coach_strength import coach_strength
 from matchlens.operators.matches import team_matches
-from matchlens.operators.title_odds import title_odds
+from matchlens.operators.title_odds import goal_chances, title_odds
 from matchlens.plans import inputs
 from matchlens.sources.tables import MATCH_SCHEMA
 
@@ -94,3 +94,10 @@ def test_title_odds_equal_enumeration(spark):
     assert np.allclose(got.groupby("season").title_probability.sum(), 1)
     assert got.groupby("season").champion.sum().eq(1).all()
     assert got.groupby("season").position.max().eq(4).all()
+
+
+def test_goal_chances_are_poisson_sums():
+    chances = goal_chances(np.array([[0.0, 1.3], [40.0, 2.5]]))
+    for mean, got in zip((0.0, 1.3, 40.0, 2.5), chances.reshape(4, -1)):
+        want = np.cumsum([math.exp(-mean) * mean**k / math.factorial(k) for k in range(len(got))])
+        assert np.allclose(got, want, atol=1e-9)
