@@ -12,6 +12,8 @@ from matchlens.operators.names import plain_spelling, raw_team_values
 from matchlens.session import ship_code
 
 EDITS = 2
+#: Longer texts are compared by pieces, since the ways to remove two characters grow with the square of the length.
+LONG = 48
 
 
 def _pieces(length: Column) -> Column:
@@ -21,11 +23,10 @@ def _pieces(length: Column) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("piece"), (cut(i) + 1).alias("start"), (cut(i + 1) - cut(i)).alias("size")) for i in range(parts)])
 
 
-def close_texts(texts: DataFrame) -> DataFrame:
-    """All pairs of the distinct texts in ``form`` that at most ``EDITS`` edits tell apart: (form, other), each once.
+def _share_a_piece(texts: DataFrame) -> DataFrame:
+    """Pairs of texts that may be close: (form, other).
 
     A text cut into one piece more than there are edits keeps one piece whole, and edits move it by as many places at most.
-    So only texts are compared that share a piece at about the same place.
     """
     length = F.length("form")
     stored = texts.select(F.col("form").alias("other"), length.alias("size"), F.explode(_pieces(length)).alias("p"))
@@ -35,8 +36,36 @@ def close_texts(texts: DataFrame) -> DataFrame:
     moved = F.explode(F.sequence(F.greatest(F.col("p.start") - EDITS, F.lit(1)), F.col("p.start") + EDITS))
     asked = asked.select("form", "size", "p.piece", "p.size", moved.alias("start")).toDF("form", "size", "piece", "width", "start")
     asked = asked.select("form", "size", "piece", F.substr("form", F.col("start"), F.col("width")).alias("part")).distinct()
-    near = (F.levenshtein("form", "other", EDITS) >= 0) & ((F.length("form") > F.length("other")) | (F.col("form") < F.col("other")))
-    return asked.join(stored, ["size", "piece", "part"]).where(near).select("form", "other").distinct()
+    return asked.join(stored, ["size", "piece", "part"]).select("form", "other")
+
+
+def _share_a_rest(texts: DataFrame) -> DataFrame:
+    """Pairs of texts that may be close: (form, other), the longer one first.
+
+    Two texts that two edits tell apart become equal when two characters of the longer one and two at most of the other are
+    removed.  What is left is nearly the whole text, so common words alone never bring texts together.
+    """
+    # Names are short but each has hundreds of rests, so all tasks share in making them, and neither side is ever broadcast.
+    texts = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    text, length = F.col("form"), F.length("form")
+    without = lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))
+    without_two = lambda i, j: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, j - i - 1), F.substr(text, j + 1))
+    places = lambda first, last: F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    one = F.transform(places(F.lit(1), length), lambda i: F.xxhash64(without(i)))
+    two = F.flatten(F.transform(places(F.lit(1), length - 1), lambda i: F.transform(F.sequence(i + 1, length), lambda j: F.xxhash64(without_two(i, j)))))
+    most = F.when(length > 1, two).when(length == 1, one).otherwise(F.array(F.xxhash64(text)))
+    asked = texts.select("form", F.explode(F.array_distinct(most)).alias("rest"))
+    stored = texts.select(text.alias("other"), F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(text)), one, two))).alias("rest"))
+    return asked.hint("merge").join(stored, "rest").select("form", "other")
+
+
+def close_texts(texts: DataFrame) -> DataFrame:
+    """All pairs of the distinct texts in ``form`` that at most ``EDITS`` edits tell apart: (form, other), each once."""
+    length = F.length("form")
+    near = (F.levenshtein("form", "other", EDITS) >= 0) & ((F.length("form") > F.length("other")) | ((F.length("form") == F.length("other")) & (F.col("form") < F.col("other"))))
+    # A pair is found by its rests if the shorter text is not long, else by its pieces.
+    rests, pieces = _share_a_rest(texts.where(length <= LONG + EDITS)), _share_a_piece(texts.where(length > LONG))
+    return rests.where(near).unionByName(pieces.where(near)).distinct()
 
 
 def unknown_name_suggestions(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from matchlens.session import ship_code
 
 def raw_team_values(deliveries: DataFrame) -> DataFrame:
     """Every home and away team value of every delivery, one row per occurrence."""
-    return deliveries.select(F.explode(F.array("home_team", "away_team")).alias("raw_name"))
+    return deliveries.select(F.col("home_team").alias("raw_name")).unionAll(deliveries.select(F.col("away_team").alias("raw_name")))
 
 
 def canonical_team_names(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from matchlens.operators.name_suggestions import close_texts, unknown_name_suggestions
+from matchlens.operators.name_suggestions import LONG, _share_a_rest, close_texts, unknown_name_suggestions
 from matchlens.operators.names import plain_spelling
 from matchlens.plans import inputs
 
@@ -41,3 +41,20 @@ def test_suggestions_equal_all_pairs(spark, small_dir):
                 want.add((a, b, team[a] == team[b]))
     got = [tuple(r) for r in unknown_name_suggestions(deliveries, aliases).collect()]
     assert len(got) == len(want) > 0 and set(got) == want
+
+
+def test_common_words_bring_no_names_together(spark):
+    names = [f"sociedade esportiva {a}{b}{c}" for a in ("ba", "ce", "di") for b in ("fo", "gu", "la") for c in ("me", "ni", "po", "ru")]
+    candidates = _share_a_rest(spark.createDataFrame([(n,) for n in names], "form string")).where("form != other").distinct()
+    # Half of these pairs differ in four letters or more; they are never compared.
+    assert all(distance(*pair) <= 4 for pair in candidates.collect())
+
+
+def test_close_texts_of_any_length(spark):
+    pick = random.Random(5)
+    texts = set()
+    for length in (LONG - 2, LONG, LONG + 1, LONG + 2, LONG + 3, 90):
+        base = "".join(pick.choice("abcdefgh") for _ in range(length))
+        texts |= {base, base[1:], base[:-2], base[:20] + "x" + base[21:], base[:9] + "yy" + base[9:], base[:5] + "zzz" + base[5:]}
+    got = {frozenset(r) for r in close_texts(spark.createDataFrame([(t,) for t in texts], "form string")).collect()}
+    assert got == {frozenset((a, b)) for a in texts for b in texts if a < b and distance(a, b) <= 2}
