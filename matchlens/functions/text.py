@@ -14,9 +14,18 @@ UNICODE_WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if
 
 
 def strip_outer_whitespace(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    Comparing with the whole set is slow, so only texts are trimmed whose first
+    or last character may be white space by its code point.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+
+    def may_be_space(code: Column) -> Column:
+        return ~code.between(0x21, 0x84) & ~code.between(0xA1, 0x167F)
+
+    edges = may_be_space(F.ascii(c)) | may_be_space(F.ascii(F.substr(c, F.lit(-1))))
+    return F.when(edges, F.btrim(c, F.lit(UNICODE_WHITESPACE))).otherwise(c)
 
 
 def has_outer_whitespace(col: Column | str) -> Column:

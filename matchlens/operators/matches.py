@@ -89,11 +89,11 @@ def distinct_versions(deliveries: DataFrame) -> DataFrame:
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """Alias list reduced to one target per alias, so joins never multiply rows.
 
-    The list is hand-kept and tiny next to the matches; Spark broadcasts it
-    when its estimated size is under the broadcast threshold and falls back to
-    a shuffle join otherwise.
+    The list is hand-kept and tiny next to the matches, so it is always
+    broadcast: a million aliases take about 100 MB.  Joining by a shuffle would
+    move every match once for each of its two teams.
     """
-    return aliases.groupBy("alias").agg(F.min("canonical").alias("canonical"))
+    return F.broadcast(aliases.groupBy("alias").agg(F.min("canonical").alias("canonical")))
 
 
 def clean_name(frame: DataFrame, column: str, lookup: DataFrame, out: str | None = None) -> DataFrame:

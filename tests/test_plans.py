@@ -26,6 +26,15 @@ def test_alias_list_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan_of(league.team_record(spark, small_dir))
 
 
+def test_matches_move_once_whatever_the_alias_list_seems_to_take(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(league.team_matches_away(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize(
     "job",
     [league.team_record, league.league_overview, league.coach_record, league.team_season_splits,
