@@ -2,7 +2,8 @@
 
 import pytest
 
-from matchlens.plans import insights, league, tables
+from matchlens.operators.merged_table import newer_versions
+from matchlens.plans import inputs, insights, league, tables
 
 
 def plan(job, spark, data_dir):
@@ -37,3 +38,9 @@ def test_merged_table_is_written_where_versions_are_chosen(spark, small_dir):
 def test_curated_matches_are_written_where_versions_are_chosen(spark, small_dir):
     # Three jobs prepare the alias list; sorting the whole table would take two more than these five.
     assert jobs_run(spark, league.curate_matches, small_dir) <= 5
+
+
+def test_whole_deliveries_are_shuffled_once_to_compare_them_with_stored_versions(spark, small_dir):
+    deliveries = inputs.deliveries(spark, small_dir)
+    text = newer_versions(deliveries, deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 1
