@@ -6,22 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.standings import TABLE_KEY, _null_safe_join
+from matchlens.session import new_work_path
 
 
 def missing_fixtures(tm: DataFrame) -> DataFrame:
     """Ordered pairs of a league table's teams that do not have exactly one match: (..., matches, reverse_matches).
 
     In a full season every team meets every other once at home.  A missing match beside two of the reverse pair suggests
-    swapped grounds.  The pairs that should exist are about as many as the matches themselves.
+    swapped grounds.  The pairs that should exist are about as many as the matches themselves.  Matches are counted once
+    per two teams, for both grounds together; these counts are stored, as they also name the teams of each table.
     """
     home = tm.where(F.col("side") == "home")
-    counts = home.groupBy(*TABLE_KEY, F.col("team").alias("home_team"), F.col("opponent").alias("away_team")).agg(F.count("*").alias("n"))
-    teams = tm.select(*TABLE_KEY, F.col("team").alias("home_team")).distinct()
-    pairs = _null_safe_join(teams, teams.withColumnRenamed("home_team", "away_team"), TABLE_KEY).where("home_team != away_team")
-    keys = [*TABLE_KEY, "home_team", "away_team"]
-    held = _null_safe_join(pairs, counts.withColumnRenamed("n", "matches"), keys, "left")
-    reverse = counts.select(*TABLE_KEY, F.col("away_team").alias("home_team"), F.col("home_team").alias("away_team"), F.col("n").alias("reverse_matches"))
-    return _null_safe_join(held, reverse, keys, "left").fillna(0, ["matches", "reverse_matches"]).where("matches != 1").select(*keys, "matches", "reverse_matches")
+    low, high = F.least("team", "opponent").alias("low"), F.greatest("team", "opponent").alias("high")
+    met = home.select(*TABLE_KEY, low, high, (F.col("team") <= F.col("opponent")).cast("long").alias("at_low"))
+    path = new_work_path(tm.sparkSession, "fixture-counts")
+    counted = met.groupBy(*TABLE_KEY, "low", "high").agg(F.sum("at_low").alias("at_low"), F.sum(1 - F.col("at_low")).alias("at_high"))
+    counted.write.parquet(path)
+    held = tm.sparkSession.read.schema(counted.schema).parquet(path)
+
+    teams = held.select(*TABLE_KEY, F.col("low").alias("team")).unionAll(held.select(*TABLE_KEY, "high")).distinct()
+    due = _null_safe_join(teams.withColumnRenamed("team", "low"), teams.withColumnRenamed("team", "high"), TABLE_KEY).where("low < high")
+    none = F.lit(0).cast("long")
+    both = held.where("low < high").unionByName(due.select(*TABLE_KEY, "low", "high", none.alias("at_low"), none.alias("at_high")))
+    pairs = both.groupBy(*TABLE_KEY, "low", "high").agg(F.sum("at_low").alias("at_low"), F.sum("at_high").alias("at_high")).where("at_low != 1 or at_high != 1")
+    grounds = [("low", "high"), ("high", "low")]
+    fixtures = F.array(*[F.struct(F.col(a).alias("home_team"), F.col(b).alias("away_team"), F.col(f"at_{a}").alias("matches"), F.col(f"at_{b}").alias("reverse_matches")) for a, b in grounds])
+    return pairs.select(*TABLE_KEY, F.explode(fixtures).alias("f")).select(*TABLE_KEY, "f.*").where("matches != 1")
 
 
 def points_to_stay_up(results: DataFrame) -> DataFrame:

@@ -44,3 +44,7 @@ def test_whole_deliveries_are_shuffled_once_to_compare_them_with_stored_versions
     deliveries = inputs.deliveries(spark, small_dir)
     text = newer_versions(deliveries, deliveries)._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_fixtures_are_counted_from_one_pass(spark, small_dir):
+    assert "match_results" not in plan(tables.missing_fixtures, spark, small_dir)
