@@ -288,7 +288,7 @@ def match_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     cast from text, optional columns restored.
     """
     path = new_work_path(spark, "match-csv")
-    write_matches_csv(current_matches(inputs.deliveries(spark, data_dir)), path, portuguese_names=True)
+    write_matches_csv(current_matches(inputs.deliveries(spark, data_dir)), path, portuguese_names=True, compression="snappy")
     return conform_matches(read_matches_csv(spark, path))
 
 

@@ -109,13 +109,16 @@ def conform_matches(frame: DataFrame) -> DataFrame:
     return renamed.select(*out)
 
 
-def write_matches_csv(matches: DataFrame, path: str, portuguese_names: bool = False) -> None:
-    """Write a match table as headed UTF-8 CSV, optionally under the Portuguese column names."""
+def write_matches_csv(matches: DataFrame, path: str, portuguese_names: bool = False, compression: str = "none") -> None:
+    """Write a match table as headed UTF-8 CSV, optionally under the Portuguese column names.
+
+    ``compression`` is any that Spark's CSV files support; the reader finds it by the file names.
+    """
     out = matches
     if portuguese_names:
         back = {v: k for k, v in PORTUGUESE_COLUMNS.items()}
         out = matches.select(*[F.col(c).alias(back.get(c, c)) for c in matches.columns])
-    out.write.mode("overwrite").options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", compression=compression).csv(path)
 
 
 def matches_from_csv(spark: SparkSession, path: str, aliases: DataFrame) -> DataFrame:

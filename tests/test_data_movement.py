@@ -48,3 +48,9 @@ def test_whole_deliveries_are_shuffled_once_to_compare_them_with_stored_versions
 
 def test_fixtures_are_counted_from_one_pass(spark, small_dir):
     assert "match_results" not in plan(tables.missing_fixtures, spark, small_dir)
+
+
+def test_round_trip_stores_compressed_csv(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(league, "new_work_path", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    league.match_csv_roundtrip(spark, small_dir)
+    assert list(tmp_path.glob("match-csv/*.csv.snappy")) and not list(tmp_path.glob("match-csv/*.csv"))
