@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.coaches import SPLIT_COUNTS, coach_totals, split_counts, team_coach_splits
+from matchlens.session import new_work_path
 
 
 def team_season_splits(tm: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def write_report(df: DataFrame, path: str, zero_as_empty: bool = False) -> None:
 
 
 REPORTS = ("team_season_splits", "team_coach_splits", "coach_totals")
+REPORT_COLUMNS = ["season", "side", "team", "coach", "goals_for", "goals_against", "result"]
 
 
 def result_reports(tm: DataFrame) -> dict[str, DataFrame]:
@@ -50,9 +52,13 @@ def write_result_reports(tm: DataFrame, folder: str) -> DataFrame:
     The split reports leave cells of zero empty, as people read them for what
     happened where; the coach totals hold every number.  Returns one row per
     report with the number of data rows read back from the written files,
-    which checks the round trip.
+    which checks the round trip.  The columns that the reports use are stored
+    first, so that all three share one pass over the matches.
     """
     spark = tm.sparkSession
+    path = new_work_path(spark, "report-rows")
+    tm.select(*REPORT_COLUMNS).write.parquet(path)
+    tm = spark.read.parquet(path)
     written = []
     for name, frame in result_reports(tm).items():
         path = f"{folder.rstrip('/')}/{name}"

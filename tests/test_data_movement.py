@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchlens.operators import reports
 from matchlens.operators.merged_table import newer_versions
 from matchlens.plans import inputs, insights, league, tables
 
@@ -50,6 +51,12 @@ def test_fixtures_are_counted_from_one_pass(spark, small_dir):
     assert "match_results" not in plan(tables.missing_fixtures, spark, small_dir)
 
 
+def test_reports_store_only_the_columns_they_use(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "new_work_path", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    league.write_result_reports(spark, small_dir)
+    assert set(spark.read.parquet(f"{tmp_path}/report-rows").columns) == set(reports.REPORT_COLUMNS)
+
+
 def test_round_trip_stores_compressed_csv(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(league, "new_work_path", lambda spark, purpose: f"{tmp_path}/{purpose}")
     league.match_csv_roundtrip(spark, small_dir)
