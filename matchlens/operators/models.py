@@ -1,4 +1,4 @@
-"""Learned models on match data, trained and scored with Spark ML.
+"""Learned models on match data.
 
 * ``outcome_probabilities``: a multinomial logistic regression that gives
   home-win, draw and away-win probabilities for each match of a season,
@@ -9,21 +9,21 @@
   the stadium, the season and the round, scored on held-out matches chosen by
   a hash of the match id (stable whatever the partitioning).
 
-Features are built with joins and aggregates; the estimators are Spark ML's
-distributed implementations.
+Features are built with joins and aggregates.  Outcomes are learned with Spark
+ML, crowds with a sparse regression, as each team and stadium has a coefficient.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import count_if
+from matchlens.operators.category_effects import fit_effects, stored
 from matchlens.session import new_work_path
 
 OUTCOMES = ["home_win", "draw", "away_win"]
@@ -132,35 +132,26 @@ def attendance_forecast(matches: DataFrame, holdout_share: float = 0.2) -> DataF
 
     Trained on matches with a positive crowd outside the held-out share;
     the target is log(1 + attendance), predictions are turned back into
-    head counts.
+    head counts.  A team or stadium without a match to learn from has no effect.
     """
-    data = matches.where(F.col("attendance") > 0).fillna("(none)", subset=ATTENDANCE_INPUTS).withColumn(
-        "label", F.log1p("attendance")
-    )
-    data = data.withColumn("season_d", F.col("season").cast("double")).withColumn(
-        "round_d", F.col("match_round").cast("double")
-    )
-    train, test = _holdout(data, holdout_share)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ATTENDANCE_INPUTS]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in ATTENDANCE_INPUTS],
-        outputCols=[f"{c}_oh" for c in ATTENDANCE_INPUTS],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in ATTENDANCE_INPUTS] + ["season_d", "round_d"], outputCol="features"
-    )
-    model = Pipeline(stages=[*indexers, encoder, assembler, LinearRegression(regParam=0.1, elasticNetParam=0.0)]).fit(
-        train
-    )
-    return model.transform(test).select(
+    columns = ["match_id", "season", "match_round", *ATTENDANCE_INPUTS, "attendance"]
+    crowds = matches.where(F.col("attendance") > 0).fillna("(none)", subset=ATTENDANCE_INPUTS).select(columns)
+    train, test = _holdout(stored(crowds, "attendance-rows"), holdout_share)
+    numbers = ["season", "match_round"]
+    fit = fit_effects(train.withColumn("label", F.log1p("attendance")), ATTENDANCE_INPUTS, numbers, "label", penalty=0.1)
+    prediction = F.lit(fit.constant) + sum((F.col(c) * slope for c, slope in zip(numbers, fit.slopes)), F.lit(0.0))
+    for c in ATTENDANCE_INPUTS:
+        effects = fit.names.where(F.col("category") == c).select(F.col("name").alias(c), F.col("effect").alias(f"{c}_effect"))
+        test = test.join(effects, c, "left")
+        prediction += F.coalesce(f"{c}_effect", F.lit(0.0))
+    return test.select(
         "match_id",
         "season",
         "home_team",
         "away_team",
         "stadium",
         "attendance",
-        F.expm1("prediction").alias("predicted_attendance"),
+        F.expm1(prediction).alias("predicted_attendance"),
     )
 
 
