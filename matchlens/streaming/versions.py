@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.operators.matches import current_matches
@@ -28,23 +28,20 @@ WHOLE = 50
 def version_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """What a batch of deliveries changes in the stored versions: their columns and ``sign``.
 
-    ``stored`` may hold several versions of a match; the latest counts.
+    ``stored`` may hold several versions of a match; the latest counts.  Deliveries and stored versions are ranked together,
+    latest first, so each is shuffled once: a delivery at the top enters, and the first stored version below it leaves.
     """
-    arrived = current_matches(deliveries)
+    ids = deliveries.agg(F.min("match_id"), F.max("match_id")).first()
     # Stored versions are sorted by match, so those out of the batch's range are skipped unread.
-    bounds = arrived.agg(F.min("match_id"), F.max("match_id")).first()
-    stored = stored.where(F.col("match_id").between(*bounds) | F.col("match_id").isNull())
-    ids = arrived.select(F.col("match_id").alias("arrived_id"))
-    known = current_matches(stored.join(ids, F.col("match_id").eqNullSafe(F.col("arrived_id")), "left_semi"))
-    before = known.select(F.col("match_id").alias("known_id"), F.col("updated_at").alias("known_at"))
-    newer = (
-        arrived.join(before, F.col("match_id").eqNullSafe(F.col("known_id")), "left")
-        .where(F.col("known_at").isNull() | (F.col("updated_at") > F.col("known_at")))
-        .select(arrived.columns)
+    known = stored.where(F.col("match_id").between(*ids) | F.col("match_id").isNull()).withColumn("_stored", F.lit(True))
+    latest = Window.partitionBy("match_id").orderBy(F.desc("updated_at"), F.desc("_stored"))
+    so_far = latest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = deliveries.withColumn("_stored", F.lit(False)).unionByName(known).withColumns(
+        {"_rank": F.row_number().over(latest), "_repeats": F.first("_stored").over(so_far), "_known": F.count_if("_stored").over(so_far)}
     )
-    replaced = newer.select(F.col("match_id").alias("new_id"))
-    gone = known.join(replaced, F.col("match_id").eqNullSafe(F.col("new_id")), "left_semi")
-    return newer.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1)))
+    enters, leaves = ~F.col("_stored") & (F.col("_rank") == 1), F.col("_stored") & (F.col("_known") == 1)
+    changed = ranked.where(~F.col("_repeats") & (enters | leaves))
+    return changed.withColumn("sign", F.when(enters, 1).otherwise(-1)).drop("_stored", "_rank", "_repeats", "_known")
 
 
 def _epochs(spark: SparkSession, path: str, last: int) -> DataFrame:
@@ -69,14 +66,14 @@ def totals_updater(
     def update(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         arrived = batch.select("match_id", "updated_at", *columns)
-        stored = _epochs(spark, versions, epoch - 1) if epoch else arrived.limit(0)
-        changes = version_changes(arrived, stored).persist()
+        stored = _epochs(spark, versions, epoch - 1) if epoch else None
+        changes = (version_changes(arrived, stored) if epoch else current_matches(arrived).withColumn("sign", F.lit(1))).persist()
         try:
             current, changed = changes.where("sign = 1").drop("sign"), count(changes)
             if epoch and epoch % WHOLE == 0:
                 current = current_matches(stored.unionByName(current))
                 changed = _summed(_epochs(spark, totals, epoch - 1).unionByName(changed), keys)
-            current.repartitionByRange("match_id").sortWithinPartitions("match_id").write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
+            current.sortWithinPartitions("match_id").write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
             changed.write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
         finally:
             changes.unpersist()

@@ -5,6 +5,7 @@ import pytest
 from matchlens.operators import reports
 from matchlens.operators.merged_table import newer_versions
 from matchlens.plans import inputs, insights, league, tables
+from matchlens.streaming.versions import version_changes
 
 
 def plan(job, spark, data_dir):
@@ -47,6 +48,12 @@ def test_whole_deliveries_are_shuffled_once_to_compare_them_with_stored_versions
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_totals_shuffle_deliveries_and_stored_versions_once(spark, small_dir):
+    deliveries = inputs.deliveries(spark, small_dir)
+    text = version_changes(deliveries, deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1
+
+
 def test_fixtures_are_counted_from_one_pass(spark, small_dir):
     assert "match_results" not in plan(tables.missing_fixtures, spark, small_dir)
 
