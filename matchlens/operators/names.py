@@ -90,8 +90,9 @@ def name_spelling_groups(tm: DataFrame) -> DataFrame:
 
     One row per group of at least two names, for a person to review; nothing
     is renamed.  ``preferred`` is the spelling with most rows.  Rows are counted
-    per name first, so only distinct names pass through Python, which Spark
-    needs here because it has no function for Unicode decomposition.
+    per team and coach together, then per name, so no match row is doubled and
+    only distinct names pass through Python, which Spark needs here because it
+    has no function for Unicode decomposition.
     """
     ship_code(tm.sparkSession)
 
@@ -100,12 +101,13 @@ def name_spelling_groups(tm: DataFrame) -> DataFrame:
         return names.map(plain_spelling)
 
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("team", "coach")])
+    per_pair = tm.groupBy("team", "coach").agg(F.count("*").alias("games"), count_if(F.col("result") == WIN).alias("wins"))
     per_name = (
-        tm.select(F.explode(kinds).alias("n"), "result")
-        .select("n.kind", "n.name", "result")
+        per_pair.select(F.explode(kinds).alias("n"), "games", "wins")
+        .select("n.kind", "n.name", "games", "wins")
         .where(F.col("name").isNotNull())
         .groupBy("kind", "name")
-        .agg(F.count("*").alias("games"), count_if(F.col("result") == WIN).alias("wins"))
+        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     )
     most_rows_first = F.struct((-F.col("games")).alias("order"), "name")
     groups = (

@@ -17,6 +17,12 @@ def test_rows_pass_few_shuffles(spark, small_dir, job):
     assert plan(job, spark, small_dir).count("Exchange hashpartitioning") <= 6
 
 
+def test_names_are_counted_per_pair_before_they_are_split(spark, small_dir):
+    text = plan(league.name_spelling_groups, spark, small_dir)
+    counted = text.rindex("HashAggregate(keys=[team")
+    assert text.index("Generate explode") < counted < text.rindex("Generate explode")
+
+
 def test_feed_reconciliation_does_not_split_deliveries_into_fields(spark, small_dir):
     # Only the differences of feed lines become rows of their own.
     assert plan(insights.feed_reconciliation, spark, small_dir).count("Generate explode") == 1
